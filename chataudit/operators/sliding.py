@@ -44,16 +44,19 @@ def exit_point(t: Column, window_ms: int, grid: Grid) -> Column:
                    F.lit(grid.last + grid.step))
 
 
-def interval_counts(rows: DataFrame, keys: "list[str]", enter: Column, exit_: Column) -> DataFrame:
+def interval_counts(rows: DataFrame, keys: "list[str]", enter: Column, exit_: Column,
+                    weight: "Column | None" = None) -> DataFrame:
     """Per key, the count of rows present on each interval ``[p, q)`` of grid points.
 
-    A row is present at points ``enter <= p < exit``. Returns (keys, p, q, n)
-    for intervals with n > 0.
+    A row is present at points ``enter <= p < exit`` and counts ``weight``
+    (default 1). Returns (keys, p, q, n) for intervals with n > 0.
     """
-    pts = rows.select(*keys, enter.alias("_e"), exit_.alias("_x")).where(F.col("_e") < F.col("_x"))
+    w = (weight if weight is not None else F.lit(1)).cast("long")
+    pts = rows.select(*keys, enter.alias("_e"), exit_.alias("_x"), w.alias("_w")) \
+        .where(F.col("_e") < F.col("_x"))
     deltas = pts.select(*keys, F.explode(F.array(
-        F.struct(F.col("_e").alias("p"), F.lit(1).alias("d")),
-        F.struct(F.col("_x").alias("p"), F.lit(-1).alias("d")))).alias("c")) \
+        F.struct(F.col("_e").alias("p"), F.col("_w").alias("d")),
+        F.struct(F.col("_x").alias("p"), (-F.col("_w")).alias("d")))).alias("c")) \
         .select(*keys, "c.p", "c.d")
     per_point = deltas.groupBy(*keys, "p").agg(F.sum("d").alias("d")).where(F.col("d") != 0)
     w = Window.partitionBy(*keys).orderBy("p")
