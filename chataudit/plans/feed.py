@@ -89,3 +89,9 @@ def user_timeline_page(spark: SparkSession, folder: str,
     """The first page (100 rows) of the busiest account's timeline."""
     t = Tables(spark, folder)
     return feed.user_timeline_page(t.requests, t.messages, t.subscriptions, user_id)
+
+
+def auth_events_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The first page (100 events) of the authentication feed with its has-more flag."""
+    t = Tables(spark, folder)
+    return feed.auth_events_page(t.requests)
