@@ -34,6 +34,15 @@ METADATA_KEYS = (
 )
 
 
+#: Name of the raw log time carried along when a caller filters on time later.
+RAW_TIME = "_log_timestamp"
+
+
+def _raw_time(keep: bool) -> list:
+    """The raw timestamp column, so later time filters can still reach the scan."""
+    return [F.col("log_timestamp").alias(RAW_TIME)] if keep else []
+
+
 def request_status(auth_level: "str | Column") -> Column:
     """'failure' when the auth level is NULL, '' or '0', else 'success'."""
     a = F.col(auth_level) if isinstance(auth_level, str) else auth_level
@@ -48,10 +57,11 @@ def request_metadata() -> Column:
     return F.map_filter(F.create_map(*pairs), lambda k, v: ~is_blank(v))
 
 
-def request_events(requests: DataFrame) -> DataFrame:
+def request_events(requests: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     """Requests as canonical events (label, status, metadata, client details)."""
     user = null_if_blank("sess_user_id")
     return requests.select(
+        *_raw_time(keep_raw_time),
         F.col("log_id").alias("event_id"),
         event_label("msg_type", "sub_topic", "get_what", "set_topic", "del_what").alias("event_type"),
         epoch_ms("log_timestamp").alias("timestamp"),
@@ -66,11 +76,12 @@ def request_events(requests: DataFrame) -> DataFrame:
     )
 
 
-def message_events(messages: DataFrame) -> DataFrame:
+def message_events(messages: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     """Message records as canonical events: PUB, EDIT or DEL, always successful."""
     raw = message_raw_type("action")
     user = null_if_blank("msg_from_user_id")
     return messages.select(
+        *_raw_time(keep_raw_time),
         F.col("log_id").alias("event_id"),
         event_label(raw).alias("event_type"),
         epoch_ms("log_timestamp").alias("timestamp"),
@@ -85,10 +96,11 @@ def message_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def subscription_events(subscriptions: DataFrame) -> DataFrame:
+def subscription_events(subscriptions: DataFrame, keep_raw_time: bool = False) -> DataFrame:
     """Subscription changes as canonical events (join, role change, leave)."""
     user = null_if_blank("user_id")
     return subscriptions.select(
+        *_raw_time(keep_raw_time),
         F.col("log_id").alias("event_id"),
         subscription_label("action").alias("event_type"),
         epoch_ms("log_timestamp").alias("timestamp"),

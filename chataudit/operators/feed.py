@@ -31,7 +31,7 @@ def feed_order():
 def search_events_unordered(requests: DataFrame, messages: DataFrame, *, user_id=None,
                             actor_user_id=None, topic_id=None, event_type=None,
                             from_ts=None, to_ts=None, status=None,
-                            dedupe: bool = True) -> DataFrame:
+                            dedupe: bool = True, keep_raw_time: bool = False) -> DataFrame:
     """Events of requests and messages passing the filters, one per event_id.
 
     ``user_id`` (else ``actor_user_id``) matches the request's or message's
@@ -48,7 +48,7 @@ def search_events_unordered(requests: DataFrame, messages: DataFrame, *, user_id
             req = req.where(F.col("sess_user_id") == F.lit(who))
         if raw_type is not None:
             req = req.where(F.col("msg_type") == F.lit(raw_type))
-        parts.append(request_events(req))
+        parts.append(request_events(req, keep_raw_time))
     if raw_type is None or raw_type in RAW_TO_MESSAGE_ACTION:
         msg = messages.where(ts_between("log_timestamp", from_ts, to_ts))
         if who is not None:
@@ -57,7 +57,7 @@ def search_events_unordered(requests: DataFrame, messages: DataFrame, *, user_id
             msg = msg.where(F.col("msg_topic") == F.lit(topic_id))
         if raw_type is not None:
             msg = msg.where(F.col("action") == F.lit(RAW_TO_MESSAGE_ACTION[raw_type]))
-        parts.append(message_events(msg))
+        parts.append(message_events(msg, keep_raw_time))
     if not parts:
         return request_events(requests.limit(0))
     events = parts[0]
@@ -77,7 +77,7 @@ def event_feed_page(requests: DataFrame, messages: DataFrame, after=None, limit=
                     **filters) -> DataFrame:
     """One keyset page of the filtered feed; limit is clamped to 1..1000."""
     n = clamp(limit, 1, 1000, 100)
-    rows = search_events_unordered(requests, messages, dedupe=False, **filters)
+    rows = search_events_unordered(requests, messages, dedupe=False, keep_raw_time=True, **filters)
     return keyset_page(rows, after, n)
 
 
@@ -91,12 +91,12 @@ def event_by_id(requests: DataFrame, messages: DataFrame, event_id: str) -> Data
 
 
 def auth_events_unordered(requests: DataFrame, user_id=None, from_ts=None, to_ts=None,
-                          dedupe: bool = True) -> DataFrame:
+                          dedupe: bool = True, keep_raw_time: bool = False) -> DataFrame:
     req = requests.where(F.col("msg_type").isin(*AUTH_TYPES))
     req = req.where(ts_between("log_timestamp", from_ts, to_ts))
     if user_id is not None:
         req = req.where(F.col("sess_user_id") == F.lit(user_id))
-    events = request_events(req)
+    events = request_events(req, keep_raw_time)
     return events.dropDuplicates(["event_id"]) if dedupe else events
 
 
@@ -108,18 +108,20 @@ def auth_events(requests: DataFrame, user_id=None, from_ts=None, to_ts=None) ->
 def auth_events_page(requests: DataFrame, user_id=None, from_ts=None, to_ts=None,
                      after=None, limit=100) -> DataFrame:
     n = clamp(limit, 1, 1000, 100)
-    return keyset_page(auth_events_unordered(requests, user_id, from_ts, to_ts, dedupe=False), after, n)
+    return keyset_page(auth_events_unordered(requests, user_id, from_ts, to_ts, dedupe=False,
+                                             keep_raw_time=True), after, n)
 
 
 def user_timeline_unordered(requests: DataFrame, messages: DataFrame, subscriptions: DataFrame,
                             user_id: str, from_ts=None, to_ts=None,
-                            dedupe: bool = True) -> DataFrame:
+                            dedupe: bool = True, keep_raw_time: bool = False) -> DataFrame:
     if user_id is None:
         raise ValueError("user_timeline needs a user_id")
     rng = ts_between("log_timestamp", from_ts, to_ts)
-    req = request_events(requests.where(rng & (F.col("sess_user_id") == F.lit(user_id))))
-    msg = message_events(messages.where(rng & (F.col("msg_from_user_id") == F.lit(user_id))))
-    sub = subscription_events(subscriptions.where(rng & (F.col("user_id") == F.lit(user_id))))
+    k = keep_raw_time
+    req = request_events(requests.where(rng & (F.col("sess_user_id") == F.lit(user_id))), k)
+    msg = message_events(messages.where(rng & (F.col("msg_from_user_id") == F.lit(user_id))), k)
+    sub = subscription_events(subscriptions.where(rng & (F.col("user_id") == F.lit(user_id))), k)
     events = (req.withColumn("source", F.lit("request"))
               .unionByName(msg.withColumn("source", F.lit("message")))
               .unionByName(sub.withColumn("source", F.lit("subscription"))))
@@ -139,7 +141,7 @@ def user_timeline_page(requests: DataFrame, messages: DataFrame, subscriptions:
     """One keyset page of a user's timeline; limit is clamped to 1..500."""
     n = clamp(limit, 1, 500, 100)
     rows = user_timeline_unordered(requests, messages, subscriptions, user_id, from_ts, to_ts,
-                                   dedupe=False)
+                                   dedupe=False, keep_raw_time=True)
     return keyset_page(rows, after, n, dedupe_cols=["source", "event_id"])
 
 

@@ -21,20 +21,36 @@ def clamp(limit: "int | None", low: int, high: int, default: int) -> int:
     return max(low, min(value, high))
 
 
-def after_position(ts_col: str, id_col: str, after: "tuple | None") -> Column:
+#: Raw timestamp column carried by feeds so position filters reach the Parquet scan.
+RAW_TIME = "_log_timestamp"
+
+
+def _raw_bound(df: DataFrame, op: str, millis: int) -> Column:
+    """A coarse, pushable bound on the raw time column when the feed carries it."""
+    if RAW_TIME not in df.columns:
+        return F.lit(True)
+    c = F.col(RAW_TIME)
+    if op == "lt":
+        return c < F.timestamp_millis(F.lit(int(millis) + 1))
+    return c >= F.timestamp_millis(F.lit(int(millis)))
+
+
+def after_position(ts_col: str, id_col: str, after: "tuple | None", df: "DataFrame | None" = None) -> Column:
     """Rows strictly after ``after = (ts, id)`` in (ts desc, id desc) order."""
     if after is None:
         return F.lit(True)
     t, i = after
     ts, ident = F.col(ts_col), F.col(id_col)
-    return (ts < F.lit(int(t))) | ((ts == F.lit(int(t))) & (ident < F.lit(str(i))))
+    exact = (ts < F.lit(int(t))) | ((ts == F.lit(int(t))) & (ident < F.lit(str(i))))
+    return exact if df is None else _raw_bound(df, "lt", t) & exact
 
 
-def at_or_before(ts_col: str, id_col: str, cut: tuple) -> Column:
+def at_or_before(ts_col: str, id_col: str, cut: tuple, df: "DataFrame | None" = None) -> Column:
     """Rows at or before position ``cut`` in (ts desc, id desc) order."""
     t, i = cut
     ts, ident = F.col(ts_col), F.col(id_col)
-    return (ts > F.lit(t)) | ((ts == F.lit(t)) & (ident >= F.lit(i)))
+    exact = (ts > F.lit(t)) | ((ts == F.lit(t)) & (ident >= F.lit(i)))
+    return exact if df is None else _raw_bound(df, "ge", t) & exact
 
 
 def first_distinct(df: DataFrame, n: int, ts_col: str = "timestamp", id_col: str = "event_id",
@@ -56,8 +72,10 @@ def first_distinct(df: DataFrame, n: int, ts_col: str = "timestamp", id_col: str
     if not head:
         return df.limit(0)
     cut = (head[-1][ts_col], head[-1][id_col])
-    top = df.where(at_or_before(ts_col, id_col, cut))
+    top = df.where(at_or_before(ts_col, id_col, cut, df))
     top = top.dropDuplicates(dedupe_cols or [id_col])
+    if RAW_TIME in top.columns:
+        top = top.drop(RAW_TIME)
     return top.orderBy(*order).limit(n)
 
 
@@ -68,7 +86,7 @@ def keyset_page(df: DataFrame, after: "tuple | None", limit: int,
 
     Reads ``limit + 1`` rows: the extra row only decides ``has_more``.
     """
-    rows = df.where(after_position(ts_col, id_col, after))
+    rows = df.where(after_position(ts_col, id_col, after, df))
     head = first_distinct(rows, limit + 1, ts_col, id_col, dedupe_cols)
     # The page is at most limit + 1 rows, so an unpartitioned window is cheap here.
     w = Window.orderBy(F.col(ts_col).desc(), F.col(id_col).desc())
