@@ -53,9 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             "that every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="chataudit-")
+    # getCheckpointDir returns this folder from now on.
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
