@@ -103,3 +103,53 @@ ANALYTICS_SQL = {
     "count_messages": COUNT_MESSAGES_SQL,
     "latest_account_names": LATEST_ACCOUNT_NAMES_SQL,
 }
+
+FILTER_MESSAGES_SQL = """
+SELECT DISTINCT log_id, epoch_ms(log_timestamp) AS log_timestamp, action, msg_topic, msg_from_user_id,
+       msg_seq_id, msg_content
+FROM message_log WHERE action <> 'DELETE'
+"""
+
+SELECT_FOR_EXPORT_SQL = """
+SELECT DISTINCT log_id, epoch_ms(log_timestamp) AS log_timestamp, action, msg_topic, msg_from_user_id,
+       msg_seq_id, msg_content
+FROM message_log
+WHERE action <> 'DELETE' AND epoch_ms(log_timestamp) BETWEEN 0 AND 1746057600000
+"""
+
+LATEST_MESSAGES_SQL = """
+WITH s AS (SELECT DISTINCT log_id, epoch_ms(log_timestamp) AS t, action, msg_topic, msg_from_user_id,
+                  msg_seq_id, msg_content
+           FROM message_log
+           WHERE action <> 'DELETE' AND epoch_ms(log_timestamp) BETWEEN 0 AND 1746057600000),
+r AS (SELECT *, row_number() OVER (PARTITION BY msg_topic, msg_seq_id ORDER BY t DESC, log_id DESC) AS rn FROM s)
+SELECT CAST(msg_seq_id AS BIGINT) AS message_id, msg_topic AS topic_id, msg_from_user_id AS user_id,
+       t AS timestamp,
+       CASE WHEN msg_content IS NULL OR regexp_matches(msg_content, '^[ \\t\\n\\r\\f\\v]*$') THEN NULL
+            ELSE msg_content END AS content,
+       action = 'DELETE' AS is_deleted
+FROM r WHERE rn = 1
+"""
+
+RETENTION_REPORT_SQL = """
+WITH t AS (
+  SELECT 'client_req_log' AS name, epoch_ms(log_timestamp) AS ts FROM client_req_log
+  UNION ALL SELECT 'message_log', epoch_ms(log_timestamp) FROM message_log
+  UNION ALL SELECT 'subscription_log', epoch_ms(log_timestamp) FROM subscription_log
+  UNION ALL SELECT 'account_log', epoch_ms(log_timestamp) FROM account_log
+  UNION ALL SELECT 'incident_log', epoch_ms(detected_at) FROM incident_log
+  UNION ALL SELECT 'export_job_log', epoch_ms(created_at) FROM export_job_log),
+c AS (SELECT p.table_name, count(t.ts) AS row_count,
+             CASE WHEN p.retention_days IS NULL THEN 0
+                  ELSE count(*) FILTER (WHERE t.ts < 1746057600000 - CAST(p.retention_days AS BIGINT) * 86400000) END AS expired_rows
+      FROM retention_policies p JOIN t ON t.name = p.table_name GROUP BY p.table_name, p.retention_days)
+SELECT p.table_name, p.database, p.engine, p.ttl_expression, p.retention_days, c.row_count, c.expired_rows
+FROM retention_policies p LEFT JOIN c USING (table_name)
+"""
+
+ANALYTICS_SQL.update({
+    "filter_messages": FILTER_MESSAGES_SQL,
+    "select_for_export": SELECT_FOR_EXPORT_SQL,
+    "latest_messages": LATEST_MESSAGES_SQL,
+    "retention_report": RETENTION_REPORT_SQL,
+})
