@@ -57,7 +57,7 @@ def first_distinct(df: DataFrame, n: int, ts_col: str = "timestamp", id_col: str
                    dedupe_cols: "list[str] | None" = None) -> DataFrame:
     """The first ``n`` rows of ``df`` by (ts desc, id desc), copies counted once.
 
-    Each probe collects at most ``take`` (ts, id) pairs to the driver, where
+    Each probe collects at most ``take`` (ts, id) pairs to the Spark driver, where
     ``take`` starts at ``n`` and grows only by the number of copies found.
     """
     order = [F.col(ts_col).desc(), F.col(id_col).desc()]
