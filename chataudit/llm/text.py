@@ -148,3 +148,37 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, count values each, in one array."""
     ends = np.cumsum(counts)
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def complete_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups, and where each group begins in them (with the end appended).
+
+    The batches must be sorted by the integer column ``key``.
+    """
+    rest: "list[pa.Table]" = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(batch.schema.get_field_index(key)).to_numpy(zero_copy_only=False)
+        table = pa.Table.from_batches([batch])
+        begin = len(keys) - int(np.searchsorted(keys[::-1] != keys[-1], True)) if keys[0] != keys[-1] else 0
+        if rest and (begin or keys[0] != last):
+            if keys[0] != last and not begin:
+                whole, rest = pa.concat_tables(rest), []
+            else:
+                whole, rest = pa.concat_tables([*rest, table.slice(0, begin)]), []
+            yield whole.combine_chunks(), bounds(whole, key)
+        elif begin:
+            whole = table.slice(0, begin)
+            yield whole, bounds(whole, key)
+        rest.append(table.slice(begin))
+        last = keys[-1]
+    if rest:
+        whole = pa.concat_tables(rest).combine_chunks()
+        yield whole, bounds(whole, key)
+
+
+def bounds(table: pa.Table, key: str) -> np.ndarray:
+    keys = table[key].to_numpy()
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
