@@ -52,24 +52,26 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
 
 
 def with_text_columns(df: DataFrame, text: str, added: "StructType | str",
-                      start: Callable[[], Callable[[pa.Array], list]], keep: "list[str] | None" = None) -> DataFrame:
+                      start: Callable[[], Callable[..., list]], keep: "list[str] | None" = None,
+                      also: "tuple[str, ...]" = ()) -> DataFrame:
     """``df`` with columns that a Python function computes from the column ``text``.
 
     ``start`` runs once in each task and returns a function from a slice of the
-    text column to one Arrow array for each added column. ``keep`` lists the
-    columns of ``df`` to return (default: all); an added column replaces one of
-    the same name.
+    text column (and of the columns ``also``) to one Arrow array for each added
+    column. ``keep`` lists the columns of ``df`` to return (default: all); an
+    added column replaces one of the same name.
     """
     added = df.sparkSession.createDataFrame([], added).schema if isinstance(added, str) else added
     kept = [c for c in (df.columns if keep is None else keep) if c not in added.names]
     schema = StructType([df.schema[c] for c in kept] + added.fields)
-    df = df.select(*{c: df[f"`{c}`"] for c in [*kept, text]}.values())
+    df = df.select(*{c: df[f"`{c}`"] for c in [*kept, text, *also]}.values())
 
     def run(batches):
         make = start()
         for part in slices(batches, text):
-            columns = [part.column(part.schema.get_field_index(c)) for c in kept]
-            yield pa.RecordBatch.from_arrays(columns + make(part.column(part.schema.get_field_index(text))), schema.names)
+            columns = {c: part.column(part.schema.get_field_index(c)) for c in (*kept, text, *also)}
+            made = make(*(columns[c] for c in (text, *also)))
+            yield pa.RecordBatch.from_arrays([columns[c] for c in kept] + made, schema.names)
 
     return df.mapInArrow(run, schema)
 
@@ -144,6 +146,17 @@ def run_hashes(units: np.ndarray, k: int) -> np.ndarray:
     return mixed(total)
 
 
+def byte_runs(data: np.ndarray, k: int) -> np.ndarray:
+    """A 64-bit hash of each run of k consecutive bytes."""
+    n = len(data) - k + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
+    return mixed((total[k:] - total[:n]) * down[:n])
+
+
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, count values each, in one array."""
     ends = np.cumsum(counts)
