@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chataudit.llm import boilerplate, bpe, decontaminate, quality, toxicity
+from chataudit.llm import (
+    boilerplate, bpe, decontaminate, jaccard, private_data, pseudo_likelihood, quality, substrings, toxicity, word_windows)
 from chataudit.session import prepare, table_path
 
 #: The tokenizer file in the folder that TOKENIZER_DIR names.
@@ -60,3 +61,35 @@ def drop_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with a benchmark item in it, and how well they match."""
     return decontaminate.leaks(read(spark, folder), read(spark, folder, "benchmark"))
+
+
+def find_private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How many spans of each kind a document has, their digest, and all spans with those the model adds."""
+    docs = read(spark, folder)
+    found = private_data.find(docs, private_data.train(docs), keep=["doc_id"])
+    checked = F.filter("private", lambda x: x["checked"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter(checked, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, private_data.KINDS), F.sha2(joined(checked), 256).alias("base_sha256"), joined("private").alias("spans"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-likelihood of each document under a network trained on all documents."""
+    return pseudo_likelihood.score(read(spark, folder), keep=["doc_id"])
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document: those linked by 75 % common five-word runs."""
+    return jaccard.near_duplicates(read(spark, folder))
+
+
+def remove_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the word windows that an earlier document has."""
+    return word_windows.remove_windows(read(spark, folder), keep=["doc_id"]).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the long byte strings that occur elsewhere too."""
+    return substrings.remove_substrings(read(spark, folder), keep=["doc_id"]).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
