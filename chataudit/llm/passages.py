@@ -14,7 +14,7 @@ index as a few rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +27,6 @@ from chataudit.llm.text import complete_groups, materialize, ranges, slices, spa
 #: Low bits that hold a place while anchors are searched; the other bits hold a hash.
 PLACE = np.uint64((1 << 24) - 1)
 
-#: Bytes of distinct passages that one task indexes.
-SHARD_BYTES = 1_500_000
-
 #: Stands for the key of a row without one: larger than any other.
 NO_KEY = (1 << 63) - 1
 
@@ -125,57 +122,59 @@ def repeated_passages(df: DataFrame, split: Callable[[pa.Array], Units], width:
         cut, "row long, key long, first int, anchor long, passage long, body binary, copies long, least long")
 
 
-def cuts(df: DataFrame, split: Callable[[pa.Array], Units], width: int, k: int,
-         index: Callable[[Iterator[pa.Table]], Iterator[tuple[np.ndarray, list[np.ndarray]]]]) -> DataFrame:
-    """For each ``row`` with repeats, ``cuts``: the units to remove, as pairs of int64 (start, end).
+def distinct_passages(tables: "list[pa.Table]") -> pa.Table:
+    """One row for each ``passage``, with the sum of its ``copies`` and its ``least`` key."""
+    table = pa.concat_tables(tables)
+    passage, one, which = np.unique(table["passage"].to_numpy(), return_index=True, return_inverse=True)
+    least = np.full(len(passage), NO_KEY)
+    np.minimum.at(least, which, table["least"].to_numpy())
+    copies = np.bincount(which, table["copies"].to_numpy(), len(passage)).astype(np.int64)
+    return pa.table({"passage": passage, "body": table["body"].take(pa.array(one)).combine_chunks(), "copies": copies, "least": least})
+
+
+def cuts(df: DataFrame, split: Callable[[pa.Array], Units], width: int, k: int, shard: int,
+         index: Callable[[pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
+    """For each ``row`` with repeats, ``starts`` and ``ends`` of the units to remove.
 
-    ``index`` takes the distinct passages of one shard (``passage``, ``body``,
-    ``copies``, ``least``) and yields passages with their verdicts: rows of three
-    int64, the first and last window that repeat, and the key up to which (itself
-    included) texts keep them.
+    ``index`` takes the distinct passages of a shard (``passage``, ``body``,
+    ``copies``, ``least``), of about ``shard`` bytes. It returns runs of windows that
+    repeat: the number of the passage in the table, the run's first and last window,
+    and the key up to which (itself included) texts keep them.
     """
     found = materialize(repeated_passages(df, split, width, k), "passages")
     bodies = found.where("body IS NOT NULL").select("anchor", "passage", "body", "copies", "least")
     size = bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    shards = max(1, math.ceil(size / SHARD_BYTES))
 
     def decide(batches):
-        for passages, verdicts in index(pa.Table.from_batches([b]) for b in batches if b.num_rows):
-            yield pa.RecordBatch.from_arrays([pa.array(passages), pa.array([v.astype(np.int64).tobytes() for v in verdicts], pa.binary())],
-                                             ["passage", "verdict"])
-
-    verdicts = bodies.repartition(shards, "anchor").drop("anchor").mapInArrow(decide, "passage long, verdict binary")
-
-    def place(batches):
-        for batch in batches:
-            out = []
-            for key, first, verdict in zip(*(batch[c].to_pylist() for c in ("key", "first", "verdict"))):
-                runs = np.frombuffer(verdict, np.int64).reshape(-1, 3)
-                runs = runs[runs[:, 2] < key]
-                out.append((runs[:, :2] + (first, first + width)).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(out, pa.binary())], ["row", "cut"])
-
-    return (found.select("row", "key", "first", "passage").join(verdicts, "passage").select("row", "key", "first", "verdict")
-            .mapInArrow(place, "row long, cut binary").where(F.octet_length("cut") > 0).groupBy("row").agg(F.collect_set("cut").alias("cuts")))
-
-
-def covered(units: int, begin: np.ndarray, column: pa.Array) -> np.ndarray:
-    """Which of the units of some texts the ``cuts`` of the texts cover."""
-    change = np.zeros(units + 1, np.int64)
-    for row, parts in enumerate(column.to_pylist()):
-        for part in parts or ():
-            spans = np.frombuffer(part, np.int64).reshape(-1, 2) + begin[row]
-            np.add.at(change, spans[:, 0], 1)
-            np.add.at(change, spans[:, 1], -1)
+        tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
+        if tables:
+            table = distinct_passages(tables)
+            number, first, last, bound = index(table)
+            yield pa.RecordBatch.from_arrays([pa.array(table["passage"].to_numpy()[number]), *(
+                pa.array(x, t) for x, t in ((first, pa.int32()), (last, pa.int32()), (bound, pa.int64())))], ["passage", "from", "to", "bound"])
+
+    runs = (bodies.repartition(max(1, math.ceil(size / shard)), "anchor").drop("anchor")
+            .mapInArrow(decide, "passage long, from int, to int, bound long"))
+    return (found.select("row", "key", "first", "passage").join(runs, "passage").where("key > bound").groupBy("row")
+            .agg(F.collect_set(F.struct((F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + width).alias("end"))).alias("cuts"))
+            .select("row", F.col("cuts.start").alias("starts"), F.col("cuts.end").alias("ends")))
+
+
+def covered(units: int, begin: np.ndarray, starts: pa.Array, ends: pa.Array) -> np.ndarray:
+    """Which of the units of some texts lie between the ``starts`` and ``ends`` of their text."""
+    count = starts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    shift = np.repeat(begin[:-1], count)
+    change = np.bincount(starts.flatten().to_numpy() + shift, minlength=units + 1)
+    change -= np.bincount(ends.flatten().to_numpy() + shift, minlength=units + 1)
     return np.cumsum(change[:-1]) > 0
 
 
-def without_repeats(df: DataFrame, key: str, text: str, added: str, start, split, width: int, k: int, index,
+def without_repeats(df: DataFrame, key: str, text: str, added: str, start, split, width: int, k: int, shard: int, index,
                     keep: "list[str] | None") -> DataFrame:
-    """``df`` with the columns ``added``, which ``start()`` makes from each text and its ``cuts``."""
+    """``df`` with the columns ``added``, which ``start()`` makes from each text and what to cut."""
     row = F.xxhash64(key, text)
     found = cuts(df.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text")),
-                 split, width, k, index)
+                 split, width, k, shard, index)
     kept = df.columns if keep is None else keep
-    joined = df.withColumn("_row", row).join(found.select(F.col("row").alias("_row"), F.col("cuts").alias("_cuts")), "_row", "left")
-    return with_text_columns(joined, text, added, start, kept, also=("_cuts",))
+    joined = df.withColumn("_row", row).join(found.select(F.col("row").alias("_row"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")), "_row", "left")
+    return with_text_columns(joined, text, added, start, kept, also=("_starts", "_ends"))

@@ -9,10 +9,9 @@ the next, so each window is merged a logarithmic number of times.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from chataudit.llm.passages import Units, covered, without_repeats
@@ -23,8 +22,11 @@ WIDTH = 200
 #: Bytes that choose a window's anchor.
 ANCHOR = 32
 
+#: Bytes of passages that a task indexes; its windows take up to 200 times as much.
+SHARD_BYTES = 1_500_000
+
 #: Passages that get an array of their own at first.
-BATCH = 512
+BATCH = 4096
 
 
 class SuffixArray:
@@ -51,14 +53,12 @@ class SuffixArray:
 
     def scan(self, other: "SuffixArray") -> np.ndarray:
         """Mark the windows that both arrays have; returns where each of the other's belongs in this one."""
-        left, right = np.searchsorted(self.windows, other.windows), np.searchsorted(self.windows, other.windows, "right")
-        found = right > left
+        place = np.searchsorted(self.windows, other.windows)
+        near = np.minimum(place, len(self.windows) - 1)
+        found = self.windows[near] == other.windows
         other.repeats |= found
-        marks = np.zeros(len(self.windows) + 1, np.int64)
-        np.add.at(marks, left[found], 1)
-        np.add.at(marks, right[found], -1)
-        self.repeats |= np.cumsum(marks[:-1]) > 0
-        return right
+        self.repeats[near[found]] = True  # of equal windows in one array, all are marked already
+        return place
 
     def merged(self, other: "SuffixArray", place: np.ndarray) -> "SuffixArray":
         """Both arrays in one; ``place`` is what ``scan`` returned."""
@@ -73,34 +73,30 @@ class SuffixArray:
         return SuffixArray(*parts, self.rank + 1)
 
 
-def index(tables: Iterator[pa.Table]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each passage of a shard, the runs of windows that also start elsewhere."""
+def index(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """The runs of windows in a shard's passages that also start elsewhere."""
     family: list[SuffixArray] = []
-    passages, counts, total = [], [], 0
-    for table in tables:
-        for part in (table.slice(i, BATCH) for i in range(0, table.num_rows, BATCH)):
-            bodies = part["body"].to_pylist()
-            new = SuffixArray.of(bodies, part["copies"].to_numpy(), total)
-            passages.append(part["passage"].to_numpy())
-            counts += [len(b) - WIDTH + 1 for b in bodies]
-            total += len(new.windows)
-            places = [level.scan(new) for level in family]
-            while family and family[-1].rank <= new.rank:
-                level = family.pop()
-                new = level.merged(new, places.pop() if places else level.scan(new))
-                places = []
-            family.append(new)
-    if not total:
-        return
-    repeats = np.zeros(total + 1, bool)
+    total = 0
+    for part in (table.slice(i, BATCH) for i in range(0, table.num_rows, BATCH)):
+        new = SuffixArray.of(part["body"].to_pylist(), part["copies"].to_numpy(), total)
+        total += len(new.windows)
+        places = [level.scan(new) for level in family]
+        while family and family[-1].rank <= new.rank:
+            level = family.pop()
+            new = level.merged(new, places.pop() if places else level.scan(new))
+            places = []
+        family.append(new)
+    repeats = np.zeros(total, np.int8)
     for level in family:
         repeats[level.source] = level.repeats
-    verdicts, begin = [], 0
-    for count in counts:
-        edges = np.flatnonzero(np.diff(repeats[begin:begin + count].astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-        verdicts.append(np.column_stack([edges[:, 0], edges[:, 1] - 1, np.full(len(edges), -1 << 63)]))
-        begin += count
-    yield np.concatenate(passages), verdicts
+    # A run starts where repeats begin or the passage does, and ends likewise.
+    count = pc.binary_length(table["body"]).to_numpy() - WIDTH + 1
+    begin = np.cumsum(count) - count
+    before, after = np.append(0, repeats[:-1]), np.append(repeats[1:], 0)
+    before[begin] = after[begin - 1] = 0
+    first, last = np.flatnonzero((repeats == 1) & (before == 0)), np.flatnonzero((repeats == 1) & (after == 0))
+    number = np.searchsorted(begin, first, "right") - 1
+    return number, first - begin[number], last - begin[number], np.full(len(first), -1 << 63)
 
 
 def split(column: pa.Array) -> Units:
@@ -119,9 +115,9 @@ def remove_substrings(df: DataFrame, key: str = "doc_id", text: str = "text", ke
     copies of each other.
     """
     def start():
-        def make(column: pa.Array, found: pa.Array) -> list[pa.Array]:
+        def make(column: pa.Array, starts: pa.Array, ends: pa.Array) -> list[pa.Array]:
             data, begin = utf8(column)
-            gone = covered(len(data), begin, found)
+            gone = covered(len(data), begin, starts, ends)
             before = np.append(0, np.cumsum(gone))
             first = gone.copy()
             first[1:] &= ~gone[:-1]
@@ -132,4 +128,4 @@ def remove_substrings(df: DataFrame, key: str = "doc_id", text: str = "text", ke
             return [pa.array(kept, pa.binary()), pa.array(np.diff(begin)), pa.array(np.diff(before[begin])), pa.array(np.diff(spans[begin]))]
         return make
 
-    return without_repeats(df, key, text, "kept_bytes binary, n_bytes long, n_removed long, n_spans long", start, split, WIDTH, ANCHOR, index, keep)
+    return without_repeats(df, key, text, "kept_bytes binary, n_bytes long, n_removed long, n_spans long", start, split, WIDTH, ANCHOR, SHARD_BYTES, index, keep)

@@ -9,8 +9,6 @@ interval of suffixes, and the smallest key there says which text had it first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +18,9 @@ from chataudit.llm.text import ranges, run_hashes, span_hashes, utf8, words
 
 WIDTH = 13
 
+#: Bytes of passages that a task indexes.
+SHARD_BYTES = 4_000_000
+
 #: Words that choose a window's anchor.
 ANCHOR = 4
 
@@ -91,11 +92,8 @@ def first_keys(symbols: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.
     return result
 
 
-def index(tables: Iterator[pa.Table]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each passage of a shard, its windows and the smallest key of a text with the same window."""
-    table = pa.concat_tables([t.select(["passage", "body", "least"]) for t in tables] or [pa.table({"passage": pa.array([], pa.int64())})])
-    if not table.num_rows:
-        return
+def index(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """The runs of windows in a shard's passages, with the smallest key of a text that has them."""
     data, offsets = utf8(table["body"].cast(pa.string()))
     starts, ends, before = words(data, offsets)
     size = np.diff(before)
@@ -103,14 +101,12 @@ def index(tables: Iterator[pa.Table]) -> Iterator[tuple[np.ndarray, list[np.ndar
     symbols = np.zeros(len(starts) + len(size), np.int64)
     begin = before[:-1] + np.arange(len(size))
     symbols[ranges(begin, size)] = np.unique(span_hashes(data, starts, ends), return_inverse=True)[1] + 1
-    keys = np.repeat(table["least"].to_numpy(), size + 1)
     count = size - WIDTH + 1
-    found = np.split(first_keys(symbols, keys, ranges(begin, count)), np.cumsum(count)[:-1])
-    verdicts = []
-    for lowest in found:
-        edge = np.flatnonzero(np.diff(lowest, prepend=lowest[0] - 1 if lowest[0] > -1 << 63 else 0, append=lowest[-1] ^ 1))
-        verdicts.append(np.column_stack([edge[:-1], edge[1:] - 1, lowest[edge[:-1]]]))
-    yield table["passage"].to_numpy(), verdicts
+    lowest = first_keys(symbols, np.repeat(table["least"].to_numpy(), size + 1), ranges(begin, count))
+    number = np.repeat(np.arange(len(count)), count)
+    edge = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (lowest[1:] != lowest[:-1]), [True]]))
+    window = np.append(ranges(np.zeros(len(count), np.int64), count), 0)
+    return number[edge[:-1]], window[edge[:-1]], window[edge[1:] - 1], lowest[edge[:-1]]
 
 
 def split(column: pa.Array) -> Units:
@@ -129,10 +125,10 @@ def remove_windows(df: DataFrame, key: str = "doc_id", text: str = "text", keep:
     without a key comes after all others.
     """
     def start():
-        def make(column: pa.Array, found: pa.Array) -> list[pa.Array]:
+        def make(column: pa.Array, first: pa.Array, last: pa.Array) -> list[pa.Array]:
             data, offsets = utf8(column)
             starts, ends, before = words(data, offsets)
-            left = ~covered(len(starts), before, found)
+            left = ~covered(len(starts), before, first, last)
             total = np.append(0, np.cumsum(left))[before]
             # The bytes of the kept words, each with one blank behind it but for a text's last.
             keep_words = np.flatnonzero(left)
@@ -146,4 +142,4 @@ def remove_windows(df: DataFrame, key: str = "doc_id", text: str = "text", keep:
             return [pa.array(texts, pa.string()), pa.array(np.diff(before)), pa.array(np.diff(before) - np.diff(total))]
         return make
 
-    return without_repeats(df, key, text, "kept_text string, n_words long, n_removed long", start, split, WIDTH, ANCHOR, index, keep)
+    return without_repeats(df, key, text, "kept_text string, n_words long, n_removed long", start, split, WIDTH, ANCHOR, SHARD_BYTES, index, keep)
