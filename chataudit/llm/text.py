@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from chataudit.session import scratch_path
 
 #: Text bytes that a task turns into arrays at a time; a longer text is taken alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
