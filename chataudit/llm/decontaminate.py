@@ -69,7 +69,7 @@ class ItemIndex:
         term, self.item = pair // len(ids), pair % len(ids)
         df = np.bincount(term, minlength=len(self.terms))
         idf = np.log(1 + (len(ids) - df + 0.5) / (df + 0.5))
-        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[self.item] / max(1, length.mean())))
+        weight = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[self.item] / max(1, length.sum() / max(1, len(ids)))))
         self.weight = weight / np.bincount(self.item, weight, len(ids))[self.item]
         self.begin = np.searchsorted(term, np.arange(len(self.terms) + 1))
 
