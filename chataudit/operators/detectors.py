@@ -16,8 +16,6 @@ from chataudit.config import DEFAULT_GRID, DEFAULT_RULES, HOUR_MS, Grid, RuleCon
 from chataudit.functions.columns import ceil_to, floor_to
 from chataudit.operators import sliding as sl
 
-#: Above this many schedule points the per-point medians are joined, not broadcast.
-BROADCAST_GRID_MAX = 2_000_000
 
 
 def _t(c: str = "log_timestamp"):
@@ -148,7 +146,8 @@ def login_median_by_point(requests: DataFrame, grid: Grid, rules: RuleConfig) ->
     """(as_of, median): upper median of LOGIN counts per (user, hour) over the baseline."""
     logins = _upto(requests, grid).where(F.col("msg_type") == "LOGIN") \
         .select("log_id", "sess_user_id", _t().alias("t")).dropDuplicates(["log_id"])
-    hist = sl.hourly_count_histogram(logins, [], F.col("t"), rules.dormant_baseline_ms, grid)
+    hist = sl.hourly_count_histogram(logins, [], F.col("t"), rules.dormant_baseline_ms, grid,
+                                     per=["sess_user_id"])
     points = hist.withColumn("as_of", F.explode(F.sequence(
         F.col("p"), F.col("q") - F.lit(grid.step), F.lit(grid.step)))).select("as_of", "c", "n")
     return sl.upper_median_from_histogram(points, ["as_of"]).select("as_of", "median")
@@ -165,9 +164,6 @@ def detect_inactive_activation(requests: DataFrame, accounts: DataFrame, grid: G
     cand = sl.expand_points(current, grid, max(lowest, 1)).select(
         "user_id", "as_of", F.col("n").alias("current_hour_requests"))
     medians = login_median_by_point(requests, grid, rules)
-    if grid.size <= BROADCAST_GRID_MAX:
-        # One row per schedule point: its size is bounded by the grid, not the data.
-        medians = F.broadcast(medians)
     cand = cand.join(medians, "as_of", "left") \
         .withColumn("threshold", F.floor(F.lit(rules.dormant_multiplier) * F.coalesce("median", F.lit(1.0)))) \
         .where(F.col("current_hour_requests") >= F.col("threshold"))

@@ -69,7 +69,12 @@ def search_events_unordered(requests: DataFrame, messages: DataFrame, *, user_id
 
 
 def search_events(requests: DataFrame, messages: DataFrame, **filters) -> DataFrame:
-    """The filtered feed, newest first (timestamp desc, then event_id desc)."""
+    """The filtered feed, newest first (timestamp desc, then event_id desc).
+
+    A range that ends at or before its start is refused.
+    """
+    if filters.get("from_ts") is not None and filters.get("to_ts") is not None and filters["to_ts"] <= filters["from_ts"]:
+        raise ValueError("to_ts must be later than from_ts")
     return search_events_unordered(requests, messages, **filters).orderBy(*feed_order())
 
 

@@ -24,19 +24,14 @@ TIME_COLUMNS = {
     "export_job_log": "created_at",
 }
 
-#: Policies beyond this many rows are not a configuration table.
-MAX_POLICIES = 10_000
-
 
 def retention_report(policies: DataFrame, tables: "dict[str, DataFrame]",
                      as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Per policy row: row_count and expired_rows of its table as stored, or NULLs
     when the table is not given."""
     spark: SparkSession = policies.sparkSession
-    if policies.limit(MAX_POLICIES + 1).count() > MAX_POLICIES:
-        raise ValueError("retention policies table is unexpectedly large")
     days = {r["table_name"]: r["retention_days"]
-            for r in policies.select("table_name", "retention_days").collect()}
+            for r in policies.where(F.col("table_name").isin(*tables)).select("table_name", "retention_days").distinct().collect()}
     counts = []
     for name, df in tables.items():
         if name not in days:

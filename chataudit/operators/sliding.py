@@ -91,15 +91,19 @@ def window_distinct_counts(rows: DataFrame, keys: "list[str]", value: str, t: Co
 
 
 def hourly_count_histogram(rows: DataFrame, groups: "list[str]", t: Column, lookback_ms: int,
-                           grid: Grid) -> DataFrame:
+                           grid: Grid, per: "list[str] | None" = None) -> DataFrame:
     """Histogram of per-(group, UTC hour) row counts within ``[p - lookback, p]``.
 
+    With ``per``, rows are counted per (group, per, hour) and these counts
+    form one histogram for the group.
+
     Returns (groups, c, p, q, n): on grid points ``p <= as_of < q`` exactly
     ``n`` hours of the group hold ``c`` rows in the look-back (n > 0).
     """
     hour = floor_to(t, HOUR_MS)
-    base = rows.select(*groups, hour.alias("_h"), t.alias("_t"))
-    pair_counts = interval_counts(base, groups + ["_h"], enter_point(F.col("_t"), grid),
+    counted = [*groups, *(per or [])]
+    base = rows.select(*counted, hour.alias("_h"), t.alias("_t"))
+    pair_counts = interval_counts(base, counted + ["_h"], enter_point(F.col("_t"), grid),
                                   exit_point(F.col("_t"), lookback_ms, grid))
     # On [p, q) the hour holds n rows: one more hour with count n from p, one fewer from q.
     moves = pair_counts.select(*groups, F.explode(F.array(

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import warnings
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chataudit.config import DEFAULT_GRID, DEFAULT_RULES
 from chataudit.operators import detectors as dt
+from chataudit.operators.detection import run_detection as _run
 from chataudit.plans.tables import Tables
+from chataudit.session import scratch_path
 
 
 def detect_password_spraying(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,15 +64,38 @@ def detect_privilege_escalation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_detection(spark: SparkSession, folder: str) -> DataFrame:
     """All nine rules on the schedule, suppressed against the incident log, appended
-    to a fresh incident store; returns the incidents opened."""
-    from chataudit.operators.detection import run_detection as _run
-    from chataudit.session import scratch_path
-
+    to a fresh incident store; returns the incidents opened. A failing rule gives a warning."""
     t = Tables(spark, folder)
     store = scratch_path(spark, "incident_store")
     work = scratch_path(spark, "detection_run")
     opened, report = _run(t.requests, t.messages, t.subscriptions, t.accounts, t.incidents,
                           store, work, DEFAULT_GRID, DEFAULT_RULES)
-    if report.failed:
-        raise RuntimeError(f"detection rules failed: {report.failed}")
+    for rule, error in report.failed.items():
+        warnings.warn(f"detection rule {rule} failed: {error}")
     return opened
+
+
+#: The job of each rule.
+RULE_JOBS = (detect_password_spraying, detect_credential_stuffing, detect_concurrent_sessions, detect_mass_delete,
+             detect_volume_anomaly, detect_topic_enumeration, detect_inactive_activation, detect_off_hours,
+             detect_privilege_escalation)
+
+
+def detection_run_report(spark: SparkSession, folder: str, jobs=RULE_JOBS) -> DataFrame:
+    """For each scheduled run and rule, the number of candidates, or the error of a rule that failed."""
+    work = scratch_path(spark, "detection_report")
+    runs = spark.range(DEFAULT_GRID.size).select((F.lit(DEFAULT_GRID.start) + F.col("id") * DEFAULT_GRID.step).alias("as_of"))
+
+    def report(job) -> DataFrame:
+        rule = F.lit(job.__name__).alias("rule")
+        try:
+            path = f"{work}/{job.__name__}"
+            job(spark, folder).groupBy("as_of").count().write.parquet(path)
+            found = spark.read.schema("as_of long, count long").parquet(path)
+        except Exception as exc:  # a failing rule is reported and doesn't stop the others
+            return runs.select("as_of", rule, F.lit(None).cast("long").alias("candidates"), F.lit(str(exc)).alias("error"))
+        return runs.join(found, "as_of", "left").select(
+            "as_of", rule, F.coalesce("count", F.lit(0)).cast("long").alias("candidates"), F.lit(None).cast("string").alias("error"))
+
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(report, jobs))

@@ -51,10 +51,8 @@ def append_new(df: DataFrame, path: str, keys: "list[str]", partition_by: "list[
             stored = existing.where(cond).select(*keys)
         new = df.join(stored, on=keys, how="left_anti")
     writer_df = new
-    if partition_by:
-        writer_df = writer_df.repartition(*[F.col(c) for c in partition_by])
-        if sort_within:
-            writer_df = writer_df.sortWithinPartitions(*partition_by, *sort_within)
+    if partition_by and sort_within:
+        writer_df = _in_order(writer_df, [*partition_by, *sort_within])
     writer = writer_df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,6 +60,11 @@ def append_new(df: DataFrame, path: str, keys: "list[str]", partition_by: "list[
     return new
 
 
+def _in_order(df: DataFrame, columns: "list[str]") -> DataFrame:
+    """Sorted ranges of rows, so that several tasks write a large partition, each a part of it in order."""
+    return df.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def _sql_lit(v) -> str:
     if v is None:
         return "NULL"
@@ -75,9 +78,7 @@ def write_table(df: DataFrame, path: str, partition_by: "list[str] | None" = Non
     """Write ``df`` as a new Parquet table at ``path`` (the path must not exist)."""
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
-        if sort_within:
-            out = out.sortWithinPartitions(*partition_by, *sort_within)
+        out = _in_order(out, [*partition_by, *(sort_within or [])])
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

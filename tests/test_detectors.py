@@ -103,3 +103,24 @@ def test_rules_match_brute_force(spark, sf001, duck, name):
     norm = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in row)
                              for row in df.itertuples(index=False))
     assert norm(got) == norm(expected)
+
+
+def test_dormant_threshold_counts_logins_per_user(spark):
+    """Ten users log in once in the same hour: the median is 1 per user and hour, not 10."""
+    reqs = [request(-5 * 86400, "LOGIN", f"someone{i}") for i in range(10)]
+    reqs += [request(-1000 - i, "PUB", "old") for i in range(5)]
+    accts = table(spark, "account_log", [account(-31 * 86400, "UPDATE", "old")])
+    assert dt.detect_inactive_activation(table(spark, "client_req_log", reqs), accts, AT).count() == 1
+
+
+def test_run_report_names_a_failing_rule(spark, sf001):
+    from chataudit.plans import detection
+
+    def detect_broken(spark, folder):
+        raise ValueError("no such log " + "x" * 1000)
+
+    rows = detection.detection_run_report(spark, sf001, (detection.detect_mass_delete, detect_broken))
+    found = {r["rule"]: r for r in rows.groupBy("rule").agg({"candidates": "sum", "error": "max", "as_of": "count"}).collect()}
+    assert found["detect_mass_delete"]["sum(candidates)"] == detection.detect_mass_delete(spark, sf001).count()
+    assert found["detect_broken"]["max(error)"].endswith("x" * 1000)
+    assert found["detect_broken"]["count(as_of)"] == found["detect_mass_delete"]["count(as_of)"]

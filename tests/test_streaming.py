@@ -89,3 +89,13 @@ def test_stream_detect_same_result_in_one_or_many_batches(spark, data_root, scra
     a = sorted(tuple(r) for r in sd.detected(spark, one).collect())
     b = sorted(tuple(r) for r in sd.detected(spark, many).collect())
     assert a == b and len(a) > 0
+
+
+def test_tables_of_part_files_are_streamed_whole(spark, data_root, scratch):
+    """A log stored as a folder of part files gives the same events as one file."""
+    from chataudit.plans import streams
+
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("client_req_log", "message_log", "subscription_log", "account_log"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert streams.stream_event_table(spark, scratch).count() == streams.stream_event_table(spark, source).count() > 0
