@@ -87,8 +87,12 @@ def keyset_page(df: DataFrame, after: "tuple | None", limit: int,
     Reads ``limit + 1`` rows: the extra row only decides ``has_more``.
     """
     rows = df.where(after_position(ts_col, id_col, after, df))
-    head = first_distinct(rows, limit + 1, ts_col, id_col, dedupe_cols)
-    # The page is at most limit + 1 rows, so an unpartitioned window is cheap here.
+    return with_has_more(first_distinct(rows, limit + 1, ts_col, id_col, dedupe_cols), limit, ts_col, id_col)
+
+
+def with_has_more(head: DataFrame, limit: int, ts_col: str, id_col: str) -> DataFrame:
+    """The first ``limit`` of at most ``limit + 1`` rows; ``has_more`` tells whether there was another."""
+    # So few rows make an unpartitioned window cheap here.
     w = Window.orderBy(F.col(ts_col).desc(), F.col(id_col).desc())
     ranked = head.withColumn("_rn", F.row_number().over(w))
     ranked = ranked.withColumn("has_more", F.max("_rn").over(Window.partitionBy()) > F.lit(limit))

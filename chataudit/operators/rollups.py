@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chataudit.config import DAY_MS
-from chataudit.functions.columns import empty_if_null, utc_day, utc_hour_start
+from chataudit.functions.columns import empty_if_null, ts_between, utc_day, utc_hour_start
 from chataudit.functions.labels import message_raw_type, metric_raw_type, simple_label
 
 #: Key columns and count column of each rollup.
@@ -24,6 +24,16 @@ ROLLUPS = {
 }
 
 
+def requests_on_days(requests: DataFrame, from_ts: int, to_ts: int, msg_type: "str | None" = None) -> DataFrame:
+    """Requests (of one raw type) on the UTC days that a range touches.
+
+    Rollups of these rows hold every bucket that an analysis of the range
+    reads. The filters compare raw columns, so they reach the Parquet scan.
+    """
+    rows = requests.where(ts_between("log_timestamp", from_ts // DAY_MS * DAY_MS, (to_ts // DAY_MS + 1) * DAY_MS - 1))
+    return rows.where(F.col("msg_type") == F.lit(msg_type)) if msg_type else rows
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """The narrow request rows the rollups need, one per log_id."""
     return requests.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chataudit.functions.columns import empty_if_null, epoch_ms, ts_between
-from chataudit.operators.paging import clamp, keyset_page
+from chataudit.operators.paging import after_position, clamp, with_has_more
 
 
 def session_summaries(requests: DataFrame, user_id=None, from_ts=None, to_ts=None) -> DataFrame:
@@ -47,8 +47,11 @@ def session_page(requests: DataFrame, user_id=None, from_ts=None, to_ts=None, af
                  limit=50) -> DataFrame:
     """Sessions by latest activity, one page after ``after = (last_event_at, session_id)``.
 
-    Limit is clamped to 1..500; the position applies after grouping.
+    Limit is clamped to 1..500; the position applies after grouping. Sessions
+    are unique, so one top-k over them gives the page.
     """
     n = clamp(limit, 1, 500, 50)
-    summaries = session_summaries(requests, user_id, from_ts, to_ts)
-    return keyset_page(summaries, after, n, ts_col="last_event_at", id_col="session_id")
+    position = ("last_event_at", "session_id")
+    summaries = session_summaries(requests, user_id, from_ts, to_ts).where(after_position(*position, after))
+    head = summaries.orderBy(*[F.col(c).desc() for c in position]).limit(n + 1)
+    return with_has_more(head, n, *position)

@@ -2,7 +2,7 @@
 
 Rollup jobs write their rollup table under the session's checkpoint folder
 (a fresh folder per run) and return it as read back; analytics jobs build
-the rollups they read in the same plan.
+the rollups they read in the same plan, from the days they ask for.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chataudit.config import DEFAULT_FROM_MS, DEFAULT_TO_MS
+from chataudit.functions.labels import metric_raw_type
 from chataudit.operators import rollups as ru
 from chataudit.operators import sessions as se
 from chataudit.plans.tables import Tables
@@ -72,28 +73,34 @@ def merge_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ru.merge_rollup(partials, ("day", "msg_type"), "cnt")
 
 
+def _requests(spark: SparkSession, folder: str, from_ts: int, to_ts: int, metric: "str | None" = None) -> DataFrame:
+    """The requests that an analysis of a range (and of one metric) reads."""
+    raw_type = metric_raw_type(metric) if metric is not None else None
+    return ru.requests_on_days(Tables(spark, folder).requests, from_ts, to_ts, raw_type)
+
+
 def events_by_type(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
                    to_ts: int = DEFAULT_TO_MS) -> DataFrame:
     """Requests per simple label over the default two months."""
-    return ru.events_by_type(ru.rollup_daily_types(Tables(spark, folder).requests), from_ts, to_ts)
+    return ru.events_by_type(ru.rollup_daily_types(_requests(spark, folder, from_ts, to_ts)), from_ts, to_ts)
 
 
 def top_users(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
               to_ts: int = DEFAULT_TO_MS, k: int = 20) -> DataFrame:
     """The 20 most active users over the default two months."""
-    return ru.top_users(ru.rollup_daily_users(Tables(spark, folder).requests), from_ts, to_ts, k)
+    return ru.top_users(ru.rollup_daily_users(_requests(spark, folder, from_ts, to_ts)), from_ts, to_ts, k)
 
 
 def activity_by_hour(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
                      to_ts: int = DEFAULT_TO_MS) -> DataFrame:
     """Requests per UTC hour of day over the default two months."""
-    return ru.activity_by_hour(ru.rollup_hourly_load(Tables(spark, folder).requests), from_ts, to_ts)
+    return ru.activity_by_hour(ru.rollup_hourly_load(_requests(spark, folder, from_ts, to_ts)), from_ts, to_ts)
 
 
 def analytics_summary(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
                       to_ts: int = DEFAULT_TO_MS) -> DataFrame:
     """The summary: totals per label, top 20 users and requests per hour of day."""
-    req = ru.distinct_requests(Tables(spark, folder).requests)
+    req = ru.distinct_requests(_requests(spark, folder, from_ts, to_ts))
     return ru.analytics_summary(
         ru.rollup_daily_types(req, deduped=True), ru.rollup_daily_users(req, deduped=True),
         ru.rollup_hourly_load(req, deduped=True), from_ts, to_ts)
@@ -102,12 +109,12 @@ def analytics_summary(spark: SparkSession, folder: str, from_ts: int = DEFAULT_F
 def timeseries_hourly(spark: SparkSession, folder: str, metric: str = "auth.login",
                       from_ts: int = DEFAULT_FROM_MS, to_ts: int = DEFAULT_TO_MS) -> DataFrame:
     """Hourly logins over the default two months."""
-    return ru.timeseries_hourly(ru.rollup_hourly_load(Tables(spark, folder).requests), metric,
+    return ru.timeseries_hourly(ru.rollup_hourly_load(_requests(spark, folder, from_ts, to_ts, metric)), metric,
                                 from_ts, to_ts)
 
 
 def timeseries_daily(spark: SparkSession, folder: str, metric: str = "message.create",
                      from_ts: int = DEFAULT_FROM_MS, to_ts: int = DEFAULT_TO_MS) -> DataFrame:
     """Daily posts over the default two months."""
-    return ru.timeseries_daily(ru.rollup_daily_types(Tables(spark, folder).requests), metric,
+    return ru.timeseries_daily(ru.rollup_daily_types(_requests(spark, folder, from_ts, to_ts, metric)), metric,
                                from_ts, to_ts)

@@ -36,6 +36,21 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert scan and all("msg_content" not in line and "msg_head" not in line for line in scan)
 
 
+def test_analytics_read_only_the_days_asked_for(spark, sf001):
+    day = (1741000000000, 1741080000000)
+    for job in (analytics.timeseries_hourly, analytics.timeseries_daily, analytics.top_users,
+                analytics.events_by_type, analytics.activity_by_hour, analytics.analytics_summary):
+        p = plan(job(spark, sf001, from_ts=day[0], to_ts=day[1]))
+        assert "GreaterThanOrEqual(log_timestamp" in p and "LessThan(log_timestamp" in p
+    assert "EqualTo(msg_type,LOGIN)" in plan(analytics.timeseries_hourly(spark, sf001))
+
+
+def test_report_moves_message_texts_only_for_its_rows(spark, sf001):
+    lines = plan(reports.message_report(spark, sf001)).splitlines()
+    scans = [line for line in lines if "ReadSchema" in line and "msg_seq_id" in line]
+    assert any("msg_content" not in line for line in scans)
+
+
 def test_no_python_udfs(spark, sf001):
     t = Tables(spark, sf001)
     for df in (feed_jobs.event_search(spark, sf001), analytics.analytics_summary(spark, sf001),

@@ -1,9 +1,12 @@
 """Streaming jobs equal their batch results however the input is split, across restarts."""
 
 import os
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from builders import message, request, table
+from chataudit.config import DEFAULT_RULES
 from chataudit.operators import rollups as ru
 from chataudit.operators.events import event_table
 from chataudit.plans.tables import Tables
@@ -91,6 +94,37 @@ def test_stream_detect_same_result_in_one_or_many_batches(spark, data_root, scra
     assert a == b and len(a) > 0
 
 
+def test_streamed_windows_count_distinct_values(spark, scratch):
+    """Each window [end - length, end) has the number of distinct values in it, repeats counted once."""
+    rules = DEFAULT_RULES
+    requests = [request(2 * i, "LOGIN", f"user{i % 23}", f"10.0.0.{i % 3}", "0") for i in range(400)]
+    deletes = [message(2 * i, "DELETE", f"user{i % 2}", "t", i) for i in range(400)]
+    logs = {"client_req_log": [*requests, *requests[:50]], "message_log": [*deletes, *deletes[:50]],
+            "subscription_log": [], "account_log": []}
+    for name, rows in logs.items():
+        table(spark, name, rows).coalesce(1).write.parquet(f"{scratch}/logs/{name}.parquet")
+    sd.stream_detect(spark, f"{scratch}/logs", f"{scratch}/store", f"{scratch}/checkpoints",
+                     only=("password_spraying", "mass_delete"))
+
+    def windows(rule, rows, key, value, length, least):
+        slide = min(5 * 60_000, length)
+        found = defaultdict(set)
+        for row in rows:
+            t = round(row["log_timestamp"].timestamp() * 1000)
+            end = t - (t - sd.GRID_ORIGIN_MS) % slide + slide
+            while end - length <= t:
+                found[end, row[key]].add(row[value])
+                end += slide
+        return {(rule, end, who, len(values)) for (end, who), values in found.items() if len(values) >= least}
+
+    expected = windows("detect_password_spraying", requests, "sess_remote_addr", "sess_user_id",
+                       rules.spraying_window_ms, rules.spraying_min_users)
+    expected |= windows("detect_mass_delete", deletes, "msg_from_user_id", "log_id",
+                        rules.mass_delete_window_ms, rules.mass_delete_min)
+    got = {(r.rule, r.as_of, r.user_id, r["count"]) for r in sd.detected(spark, f"{scratch}/store").collect()}
+    assert got == expected and len({rule for rule, *_ in got}) == 2
+
+
 def test_tables_of_part_files_are_streamed_whole(spark, data_root, scratch):
     """A log stored as a folder of part files gives the same events as one file."""
     from chataudit.plans import streams
