@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chataudit.llm.text import complete_groups, materialize, ranges, slices, span_hashes, with_text_columns
+from chataudit.llm.text import materialize, ranges, repeated, slices, span_hashes, with_text_columns
 
 #: Low bits that hold a place while anchors are searched; the other bits hold a hash.
 PLACE = np.uint64((1 << 24) - 1)
@@ -84,17 +84,20 @@ def repeated_passages(df: DataFrame, split: Callable[[pa.Array], Units], width:
         for part in slices(batches, "text"):
             units = split(part["text"])
             found = Passages(units.runs, units.begin, width, k)
-            yield pa.RecordBatch.from_arrays([pa.array(found.anchor), part["row"].take(pa.array(found.row)),
+            # Two copies tell all others that the anchor repeats; from the third on, they needn't meet.
+            order = np.argsort(found.anchor, kind="stable")
+            third = np.zeros(len(order), bool)
+            third[order[2:]] = found.anchor[order[2:]] == found.anchor[order[:-2]]
+            yield pa.RecordBatch.from_arrays([pa.array(found.anchor, mask=third), part["row"].take(pa.array(found.row)),
                                               pa.array(found.first.astype(np.int32))], ["anchor", "row", "first"])
 
     def shared(batches):
-        for table, begin in complete_groups(batches, "anchor"):
-            size = np.repeat(np.diff(begin), np.diff(begin))
-            yield from table.select(["row", "first"]).filter(pa.array(size > 1)).to_batches()
+        for table in repeated(batches, "anchor"):
+            yield from table.select(["row", "first"]).to_batches()
 
     filed = df.select("row", "text").mapInArrow(file, "anchor long, row long, first int")
-    places = (filed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(shared, "row long, first int")
-              .groupBy("row").agg(F.collect_set("first").alias("firsts")))
+    places = (filed.repartition(F.coalesce("anchor", F.xxhash64("row", "first"))).sortWithinPartitions("anchor")
+              .mapInArrow(shared, "row long, first int").groupBy("row").agg(F.collect_set("first").alias("firsts")))
 
     def cut(batches):
         for part in slices(batches, "text"):

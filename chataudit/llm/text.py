@@ -192,6 +192,26 @@ def complete_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tup
         yield whole, bounds(whole, key)
 
 
+def repeated(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows whose integer ``key`` another row has too, and those without one.
+
+    The batches must be sorted by ``key``. Only one row is held from batch to
+    batch, however many share a key.
+    """
+    last, known = [], False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.concat_tables([*last, pa.Table.from_batches([batch])])
+        keys = table[key].fill_null(0).to_numpy()
+        same = keys[1:] == keys[:-1]
+        keep = np.append(known, same) | np.append(same, False) | table[key].is_null().to_numpy()
+        yield table.slice(0, len(keep) - 1).filter(pa.array(keep[:-1]))
+        last, known = [table.slice(len(keep) - 1)], keep[-1]
+    if known:
+        yield last[0]
+
+
 def bounds(table: pa.Table, key: str) -> np.ndarray:
     keys = table[key].to_numpy()
     return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
