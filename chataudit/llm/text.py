@@ -24,7 +24,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     The table survives the loss of executors and is read instead of computed anew.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
