@@ -31,6 +31,9 @@ from chataudit.llm.text import LOWER, complete_groups, materialize, mixed, range
 FEW = 16
 TILE = 2048
 
+#: Bits of a bitmap for each n-gram, at least.
+SPARSE = 4
+
 #: Texts to compare exactly whose keys are sent to every executor; beyond, the keys are shuffled.
 BROADCAST_KEYS = 1_000_000
 
@@ -50,9 +53,14 @@ def ngram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def bitmap(hashes: np.ndarray) -> bytes:
-    """One bit for each residue of the hashes modulo a power of two, at least 64 and the number of hashes."""
-    size = max(64, 1 << (len(hashes) - 1).bit_length())
+def bitmap_size(ngrams: int) -> int:
+    """A power of two, at least 64 and SPARSE times the number of n-grams: few of them share a bit."""
+    return max(64, SPARSE << (ngrams - 1).bit_length())
+
+
+def bitmap(hashes: np.ndarray, size: "int | None" = None) -> bytes:
+    """One bit for each residue of the hashes modulo ``size``."""
+    size = size or bitmap_size(len(hashes))
     bits = np.zeros(size, bool)
     bits[hashes & np.uint64(size - 1)] = True
     return np.packbits(bits).tobytes()
@@ -99,18 +107,24 @@ def in_tiles(df: DataFrame, key: str, group: Callable[[pa.Table], list[tuple[int
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, "a long, b long")
 
 
+def most_common(maps: np.ndarray, sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Upper bounds of the overlap of a set and others, from bitmaps of one size."""
+    only = lambda a, b: np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64)
+
+    def bound(i, others):
+        there = maps[others]
+        return np.minimum(sizes[i] - only(maps[i], there), sizes[others] - only(there, maps[i]))
+
+    return bound
+
+
 def by_bitmaps(threshold: float) -> Callable[[pa.Table], list[tuple[int, int]]]:
     def group(table: pa.Table) -> list[tuple[int, int]]:
         maps = [np.frombuffer(x, np.uint8) for x in table["bits"].to_pylist()]
         least = min(map(len, maps))
         maps = np.stack([np.bitwise_or.reduce(x.reshape(-1, least), axis=0) for x in maps]).view(np.uint64)
         sizes = table["size"].to_numpy()
-        only = lambda a, b: np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64)
-
-        def bound(i, others):
-            return np.minimum(sizes[i] - only(maps[i], maps[others]), sizes[others] - only(maps[others], maps[i]))
-
-        return connected(len(maps), sizes, bound, threshold)
+        return connected(len(maps), sizes, most_common(maps, sizes), threshold)
 
     return group
 
@@ -120,11 +134,20 @@ def by_ngrams(threshold: float) -> Callable[[pa.Table], list[tuple[int, int]]]:
         sets = [np.frombuffer(x, np.uint64) for x in table["ngrams"].to_pylist()]
         sizes = np.array([len(x) for x in sets])
         every, begin = np.concatenate(sets), np.cumsum(sizes) - sizes
+        # Most pairs of a large family are only connected through others: their bitmaps tell them apart.
+        common = bitmap_size(int(np.median(sizes)))
+        bound = most_common(np.stack([np.frombuffer(bitmap(x, common), np.uint64) for x in sets]), sizes)
 
         def overlap(i, others):
-            found = every[ranges(begin[others], sizes[others])]
-            at = np.minimum(np.searchsorted(sets[i], found), sizes[i] - 1)
-            return np.add.reduceat((sets[i][at] == found).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            result = bound(i, others)
+            may = result >= threshold * (sizes[others] + sizes[i] - result) - 1e-9
+            result[~may] = 0
+            if may.any():
+                others = others[may]
+                found = every[ranges(begin[others], sizes[others])]
+                at = np.minimum(np.searchsorted(sets[i], found), sizes[i] - 1)
+                result[may] = np.add.reduceat((sets[i][at] == found).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            return result
 
         return connected(len(sets), sizes, overlap, threshold)
 
