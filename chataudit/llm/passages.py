@@ -7,8 +7,10 @@ that occurs twice or more can repeat. A passage is a row of neighbouring windows
 under one anchor.
 
 Copies of a passage are merged in each task, with their number and smallest key,
-before they travel. A passage that a third of all texts hold thus reaches its
-index as a few rows.
+before they travel. Passages at the edges of a shared text differ with what is
+around it, yet have the same anchor. Anchors with more of them than a task should
+index are frequent: their passages are spread over many tasks, and their windows
+meet by hash.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chataudit.llm.text import materialize, ranges, repeated, slices, span_hashes, with_text_columns
+from chataudit.llm.text import (
+    complete_groups, materialize, ranges, repeated, run_hashes, slices, span_hashes, with_text_columns)
 
 #: Low bits that hold a place while anchors are searched; the other bits hold a hash.
 PLACE = np.uint64((1 << 24) - 1)
@@ -135,18 +138,74 @@ def distinct_passages(tables: "list[pa.Table]") -> pa.Table:
     return pa.table({"passage": passage, "body": table["body"].take(pa.array(one)).combine_chunks(), "copies": copies, "least": least})
 
 
+def frequent_runs(bodies: DataFrame, split: Callable[[pa.Array], Units], width: int, k: int, parts: int, first_stays: bool) -> DataFrame:
+    """The runs of repeated windows in ``bodies``, however many passages share an anchor.
+
+    The passages are dealt over ``parts`` at random. Each part sends every distinct
+    window once, with its number and smallest key, and gets back those that repeat.
+    """
+    dealt = bodies.withColumn("part", F.pmod(F.xxhash64("row", "first"), F.lit(parts)).cast("int")).select("part", "passage", "body", "copies", "least")
+
+    def windows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each window, and how many windows each passage has."""
+        units = split(table["body"].combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
+        count = np.diff(units.begin) - width + 1
+        return run_hashes(units.runs, width - k + 1, k)[ranges(units.begin[:-1], count)].view(np.int64), count
+
+    def send(table: pa.Table) -> pa.Table:
+        found, count = windows(table)
+        window, which = np.unique(found, return_inverse=True)
+        least = np.full(len(window), NO_KEY)
+        np.minimum.at(least, which, np.repeat(table["least"].to_numpy(), count))
+        copies = np.bincount(which, np.repeat(table["copies"].to_numpy(), count)).astype(np.int64)
+        return pa.table({"part": pa.array(np.full(len(window), table["part"][0].as_py(), np.int32)), "window": window, "copies": copies, "least": least})
+
+    def meet(batches):
+        for table, begin in complete_groups(batches, "window"):
+            repeats = np.add.reduceat(table["copies"].to_numpy(), begin[:-1]) > 1
+            least = np.minimum.reduceat(table["least"].to_numpy(), begin[:-1])
+            size = np.diff(begin)
+            both = table.select(["part", "window"]).append_column("bound", pa.array(np.repeat(least, size)))
+            yield from both.filter(pa.array(np.repeat(repeats, size))).to_batches()
+
+    def mark(table: pa.Table, known: pa.Table) -> pa.Table:
+        found, count = windows(table)
+        order = np.argsort(known["window"].to_numpy())
+        window, bound = known["window"].to_numpy()[order], known["bound"].to_numpy()[order]
+        at = np.minimum(np.searchsorted(window, found), max(0, len(window) - 1))
+        repeats = window[at] == found if len(window) else np.zeros(len(found), bool)
+        bound = np.where(repeats, bound[at] if first_stays and len(window) else -1 << 63, 0)
+        number, place = np.repeat(np.arange(len(count)), count), ranges(np.zeros(len(count), np.int64), count)
+        edge = np.flatnonzero(np.concatenate([[True], (number[1:] != number[:-1]) | (repeats[1:] != repeats[:-1]) | (bound[1:] != bound[:-1]), [True]]))
+        first, last = edge[:-1][repeats[edge[:-1]]], edge[1:][repeats[edge[:-1]]] - 1
+        return pa.table({"passage": table["passage"].to_numpy()[number[first]], "from": place[first].astype(np.int32),
+                         "to": place[last].astype(np.int32), "bound": bound[first]})
+
+    sent = dealt.groupBy("part").applyInArrow(send, "part int, window long, copies long, least long")
+    known = sent.repartition("window").sortWithinPartitions("window").mapInArrow(meet, "part int, window long, bound long")
+    return (dealt.groupBy("part").cogroup(known.groupBy("part"))
+            .applyInArrow(mark, "passage long, from int, to int, bound long").distinct())
+
+
 def cuts(df: DataFrame, split: Callable[[pa.Array], Units], width: int, k: int, shard: int,
-         index: Callable[[pa.Table], tuple[np.ndarray, ...]]) -> DataFrame:
+         index: Callable[[pa.Table], tuple[np.ndarray, ...]], first_stays: bool) -> DataFrame:
     """For each ``row`` with repeats, ``starts`` and ``ends`` of the units to remove.
 
     ``index`` takes the distinct passages of a shard (``passage``, ``body``,
     ``copies``, ``least``), of about ``shard`` bytes. It returns runs of windows that
     repeat: the number of the passage in the table, the run's first and last window,
-    and the key up to which (itself included) texts keep them.
+    and the key up to which (itself included) texts keep them. ``first_stays`` tells
+    whether the text with the smallest key keeps a window, or none does.
     """
     found = materialize(repeated_passages(df, split, width, k), "passages")
-    bodies = found.where("body IS NOT NULL").select("anchor", "passage", "body", "copies", "least")
+    bodies = found.where("body IS NOT NULL").select("row", "first", "anchor", "passage", "body", "copies", "least")
     size = bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    shards = max(1, math.ceil(size / shard))
+    # A group of anchors has a sixteenth of a shard on average; one with far more holds a frequent anchor.
+    bodies = bodies.withColumn("group", F.pmod("anchor", F.lit(16 * shards)))
+    frequent = materialize(bodies.groupBy("group").agg(F.sum(F.octet_length("body")).alias("size")).where(F.col("size") > shard / 2), "frequent")
+    frequent_size = frequent.agg(F.sum("size")).first()[0] or 0
+    others = bodies.join(F.broadcast(frequent), "group", "left_anti") if frequent_size else bodies
 
     def decide(batches):
         tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
@@ -156,8 +215,11 @@ def cuts(df: DataFrame, split: Callable[[pa.Array], Units], width: int, k: int,
             yield pa.RecordBatch.from_arrays([pa.array(table["passage"].to_numpy()[number]), *(
                 pa.array(x, t) for x, t in ((first, pa.int32()), (last, pa.int32()), (bound, pa.int64())))], ["passage", "from", "to", "bound"])
 
-    runs = (bodies.repartition(max(1, math.ceil(size / shard)), "anchor").drop("anchor")
+    runs = (others.select("anchor", "passage", "body", "copies", "least").repartition(shards, "anchor").drop("anchor")
             .mapInArrow(decide, "passage long, from int, to int, bound long"))
+    if frequent_size:
+        runs = runs.unionAll(frequent_runs(bodies.join(F.broadcast(frequent), "group", "left_semi"), split, width, k,
+                                           math.ceil(frequent_size / shard), first_stays))
     return (found.select("row", "key", "first", "passage").join(runs, "passage").where("key > bound").groupBy("row")
             .agg(F.collect_set(F.struct((F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to") + width).alias("end"))).alias("cuts"))
             .select("row", F.col("cuts.start").alias("starts"), F.col("cuts.end").alias("ends")))
@@ -173,11 +235,11 @@ def covered(units: int, begin: np.ndarray, starts: pa.Array, ends: pa.Array) ->
 
 
 def without_repeats(df: DataFrame, key: str, text: str, added: str, start, split, width: int, k: int, shard: int, index,
-                    keep: "list[str] | None") -> DataFrame:
+                    first_stays: bool, keep: "list[str] | None") -> DataFrame:
     """``df`` with the columns ``added``, which ``start()`` makes from each text and what to cut."""
     row = F.xxhash64(key, text)
     found = cuts(df.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text")),
-                 split, width, k, shard, index)
+                 split, width, k, shard, index, first_stays)
     kept = df.columns if keep is None else keep
     joined = df.withColumn("_row", row).join(found.select(F.col("row").alias("_row"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")), "_row", "left")
     return with_text_columns(joined, text, added, start, kept, also=("_starts", "_ends"))

@@ -128,4 +128,4 @@ def remove_substrings(df: DataFrame, key: str = "doc_id", text: str = "text", ke
             return [pa.array(kept, pa.binary()), pa.array(np.diff(begin)), pa.array(np.diff(before[begin])), pa.array(np.diff(spans[begin]))]
         return make
 
-    return without_repeats(df, key, text, "kept_bytes binary, n_bytes long, n_removed long, n_spans long", start, split, WIDTH, ANCHOR, SHARD_BYTES, index, keep)
+    return without_repeats(df, key, text, "kept_bytes binary, n_bytes long, n_removed long, n_spans long", start, split, WIDTH, ANCHOR, SHARD_BYTES, index, False, keep)

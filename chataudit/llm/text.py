@@ -134,13 +134,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((total[ends] - total[starts]) * down[starts])
 
 
-def run_hashes(units: np.ndarray, k: int) -> np.ndarray:
-    """A 64-bit hash of each run of k consecutive units (one fewer than k at the end have none)."""
+def run_hashes(units: np.ndarray, k: int, step: int = 1) -> np.ndarray:
+    """A 64-bit hash of each run of k consecutive units (one fewer than k at the end have none).
+
+    Units that are hashes of ``step`` smaller ones overlap: every step-th and the last tell the run.
+    """
     n = len(units) - k + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
-    for j in range(k):
+    for j in (*range(0, k - 1, step), k - 1):
         total *= np.uint64(_BASE)
         total += units[j:j + n]
     return mixed(total)

@@ -142,4 +142,4 @@ def remove_windows(df: DataFrame, key: str = "doc_id", text: str = "text", keep:
             return [pa.array(texts, pa.string()), pa.array(np.diff(before)), pa.array(np.diff(before) - np.diff(total))]
         return make
 
-    return without_repeats(df, key, text, "kept_text string, n_words long, n_removed long", start, split, WIDTH, ANCHOR, SHARD_BYTES, index, keep)
+    return without_repeats(df, key, text, "kept_text string, n_words long, n_removed long", start, split, WIDTH, ANCHOR, SHARD_BYTES, index, True, keep)
