@@ -6,8 +6,8 @@ class, from counts over the whole corpus, completes the probability. The sum of
 the logarithms over all words scores a text: texts unlike the corpus score low.
 
 Words are counted by hash in BUCKETS buckets, so the vocabulary has a fixed size.
-The network is trained on every text: in each round, each task steps through a
-share of the masked places of its texts, and Spark averages the tasks' weights.
+The network is trained on every word: in each round, each task masks all places
+of its texts in turn, and Spark averages the tasks' weights.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ SIDES = (-2, -1, 1, 2)
 
 VECTOR, HIDDEN = 8, 32
 
-#: In a round, one of so many words is masked.
-MASKED = 16
+#: Words masked one after the other are so many places apart, so that a step sees many texts.
+APART = 16
 
 #: Words computed together.
 STEP = 1 << 15
@@ -129,14 +129,14 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> WindowNe
     """Fit a network on the column ``text`` of all rows."""
     context = texts.sparkSession.sparkContext
     shared, network = context.broadcast(vocabulary), WindowNetwork()
-    for turn in range(rounds):
+    for _ in range(rounds):
         start = context.broadcast(network.weights)
 
         def step(batches: Iterator[pa.RecordBatch]):
             own, squares, n = WindowNetwork(start.value.copy()), np.zeros(len(start.value), np.float32), 0
             for part in slices(batches, "text"):
                 bucket, before = buckets(part["text"])
-                masked = np.arange(turn * MASKED // rounds, len(bucket), MASKED)
+                masked = np.concatenate([np.arange(i, len(bucket), APART) for i in range(APART)])
                 own.train(shared.value.contexts(bucket, before)[masked], shared.value.cls[bucket[masked]], squares)
                 n += len(masked)
             if n:

@@ -112,7 +112,7 @@ def test_likelihood_prefers_real_word_order(spark, docs):
     texts = docs.where(F.size(F.split("text", " ")) > 100).select("doc_id", "text")
     shuffled = texts.select((-1 - F.col("doc_id")).alias("doc_id"), F.array_join(F.shuffle(F.split("text", " "), F.lit(1)), " ").alias("text"))
     vocabulary = pseudo_likelihood.Vocabulary(pseudo_likelihood.count_words(texts.select("text")))
-    network = pseudo_likelihood.train(texts.select("text"), vocabulary, rounds=4)
+    network = pseudo_likelihood.train(texts.select("text"), vocabulary)
 
     def mean(frame):
         import pyarrow as pa
@@ -123,3 +123,11 @@ def test_likelihood_prefers_real_word_order(spark, docs):
     assert mean(texts) > mean(shuffled)
     scored = pseudo_likelihood.score(brute.frame(spark)).collect()
     assert len(scored) == len(brute.ODD) and all((r["n_words"] == 0) == (r["per_word"] is None) for r in scored)
+
+
+def test_likelihood_learns_every_place(spark):
+    """In made-up texts of 16 words in a fixed order, each word follows from those around it."""
+    cycle = [f"w{i}" for i in range(16)]
+    texts = spark.createDataFrame([(i, " ".join(cycle * 50)) for i in range(400)], "doc_id long, text string")
+    # Each word has a class of its own, so the rest of its probability is one.
+    assert pseudo_likelihood.score(texts).where("per_word < -0.5").count() == 0
