@@ -5,7 +5,8 @@ itself were masked. It predicts one of CLASSES classes; the word's share of its
 class, from counts over the whole corpus, completes the probability. The sum of
 the logarithms over all words scores a text: texts unlike the corpus score low.
 
-Words are counted by hash in BUCKETS buckets, so the vocabulary has a fixed size.
+Every distinct word is counted by itself. Tasks hold the counts of the most frequent
+words; the rare ones form one class, and their counts are joined to the texts.
 The network is trained on every word: in each round, each task masks all places
 of its texts in turn, and Spark averages the tasks' weights.
 """
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chataudit.llm.text import slices, span_hashes, utf8, with_text_columns, words
+from chataudit.llm.text import materialize, slices, span_hashes, utf8, with_text_columns, words
 
-BUCKETS = 1 << 18
+#: Words, at most, whose counts every task holds.
+FREQUENT = 1 << 18
 
 #: Words that the network tells apart in a context, and classes that it predicts.
 CONTEXT, CLASSES = 4096, 64
@@ -38,47 +40,59 @@ APART = 16
 STEP = 1 << 15
 
 
-def buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each word, and how many words precede each text."""
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and how many words precede each text."""
     data, offsets = utf8(column)
     starts, ends, before = words(data, offsets)
-    return (span_hashes(data, starts, ends) & np.uint64(BUCKETS - 1)).astype(np.int64), before
+    return span_hashes(data, starts, ends).view(np.int64), before
 
 
-def count_words(texts: DataFrame) -> np.ndarray:
-    """How often each bucket's words occur in the column ``text`` of all rows; at most BUCKETS rows are collected."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each ``word`` (by hash) occurs in the column ``text`` of all rows: ``n``."""
     def count(batches: Iterator[pa.RecordBatch]):
-        total = np.zeros(BUCKETS, np.int64)
         for part in slices(batches, "text"):
-            total += np.bincount(buckets(part["text"])[0], minlength=BUCKETS)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(word_hashes(part["text"])[0], return_counts=True))], ["word", "n"])
 
-    rows = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(BUCKETS, np.int64)
-    total[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return total
+    return materialize(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
 class Vocabulary:
-    """The context number and class of each bucket, and the log share of its class."""
-
-    def __init__(self, counts: np.ndarray):
-        counts = counts + 0.1
-        order = np.argsort(-counts, kind="stable")
-        self.context = np.arange(BUCKETS) % (CONTEXT // 2 - 1) + CONTEXT // 2
-        self.context[order[:CONTEXT // 2]] = np.arange(CONTEXT // 2)
-        # Classes of about equal weight: frequent words alone, rare words with their like.
-        mass = np.cumsum(counts[order]) - counts[order] / 2
-        self.cls = np.empty(BUCKETS, np.int64)
-        self.cls[order] = np.minimum(mass / counts.sum() * CLASSES, CLASSES - 1)
-        self.share = np.log(counts / np.bincount(self.cls, counts, CLASSES)[self.cls]).astype(np.float32)
-
-    def contexts(self, bucket: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The context number and class of each word, and the log share of its class.
+
+    ``least`` is the count from which words are frequent. The others share the
+    last class; their log share lacks the logarithm of their own count.
+    """
+
+    def __init__(self, counts: DataFrame):
+        sizes = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+        n, fits = sizes["n"].to_numpy(), np.cumsum(sizes["words"].to_numpy()) <= FREQUENT
+        self.least = int(n[fits][-1]) if fits.any() else 1 << 62
+        rare = int((n * sizes["words"].to_numpy())[~fits].sum())
+        frequent = counts.where(F.col("n") >= self.least).orderBy("word").toArrow()
+        # The largest hash ends the list, so that each search finds a place.
+        self.words = np.append(frequent["word"].to_numpy(), (1 << 63) - 1)
+        counted = frequent["n"].to_numpy().astype(float)
+        order = np.argsort(-counted, kind="stable")
+        self.context = np.full(len(self.words), -1)
+        self.context[order[:CONTEXT // 2]] = np.arange(len(order[:CONTEXT // 2]))
+        # Classes of about equal weight: frequent words alone, others with their like.
+        mass, classes = np.cumsum(counted[order]) - counted[order] / 2, CLASSES - (rare > 0)
+        self.cls = np.full(len(self.words), CLASSES - 1)
+        self.cls[order] = np.minimum(mass / max(1, counted.sum()) * classes, classes - 1)
+        weight = np.append(counted, max(1, rare))
+        self.share = np.log(np.append(counted, 1) / np.bincount(self.cls, weight, CLASSES)[self.cls]).astype(np.float32)
+
+    def numbers(self, word: np.ndarray) -> np.ndarray:
+        """The place of each word in the list of frequent words, or the last place."""
+        at = np.searchsorted(self.words, word)
+        return np.where(self.words[at] == word, at, len(self.words) - 1)
+
+    def contexts(self, word: np.ndarray, number: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The context numbers around each word; beyond a text's ends there is the last number."""
-        known = self.context[bucket]
+        known = self.context[number]
+        known = np.where(known < 0, word % (CONTEXT // 2 - 1) + CONTEXT // 2, known)
         row = np.repeat(np.arange(len(before) - 1), np.diff(before))
-        around = np.full((len(bucket), len(SIDES)), CONTEXT - 1)
+        around = np.full((len(word), len(SIDES)), CONTEXT - 1)
         for i, side in enumerate(SIDES):
             a, b = (slice(-side, None), slice(None, side)) if side < 0 else (slice(None, -side), slice(side, None))
             around[a, i] = np.where(row[a] == row[b], known[b], CONTEXT - 1)
@@ -135,9 +149,10 @@ def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> WindowNe
         def step(batches: Iterator[pa.RecordBatch]):
             own, squares, n = WindowNetwork(start.value.copy()), np.zeros(len(start.value), np.float32), 0
             for part in slices(batches, "text"):
-                bucket, before = buckets(part["text"])
-                masked = np.concatenate([np.arange(i, len(bucket), APART) for i in range(APART)])
-                own.train(shared.value.contexts(bucket, before)[masked], shared.value.cls[bucket[masked]], squares)
+                word, before = word_hashes(part["text"])
+                number = shared.value.numbers(word)
+                masked = np.concatenate([np.arange(i, len(word), APART) for i in range(APART)])
+                own.train(shared.value.contexts(word, number, before)[masked], shared.value.cls[number[masked]], squares)
                 n += len(masked)
             if n:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(own.weights))), pa.array(own.weights * np.float64(n)),
@@ -157,7 +172,8 @@ def score(df: DataFrame, text: str = "text", keep: "list[str] | None" = None) ->
     as often as they occur.
     """
     texts = df.select(F.col(text).alias("text"))
-    vocabulary = Vocabulary(count_words(texts))
+    counts = count_words(texts)
+    vocabulary = Vocabulary(counts)
     context = df.sparkSession.sparkContext
     shared, network = context.broadcast(vocabulary), context.broadcast(train(texts, vocabulary).weights)
 
@@ -165,11 +181,21 @@ def score(df: DataFrame, text: str = "text", keep: "list[str] | None" = None) ->
         model, known = WindowNetwork(network.value), shared.value
 
         def make(column: pa.Array) -> list[pa.Array]:
-            bucket, before = buckets(column)
-            each = model.log_probability(known.contexts(bucket, before), known.cls[bucket]) + known.share[bucket]
+            word, before = word_hashes(column)
+            number = known.numbers(word)
+            each = model.log_probability(known.contexts(word, number, before), known.cls[number]) + known.share[number]
             total = np.diff(np.append(0, np.cumsum(each, dtype=np.float64))[before])
-            n = np.diff(before)
-            return [pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)]
+            rare = number == len(known.words) - 1
+            ends = np.append(0, np.cumsum(rare))[before].astype(np.int32)
+            return [pa.array(np.diff(before)), pa.array(total), pa.ListArray.from_arrays(pa.array(ends), pa.array(word[rare]))]
         return make
 
-    return with_text_columns(df, text, "n_words long, log_likelihood double, per_word double", start, keep)
+    per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
+    scored = with_text_columns(df, text, "n_words long, log_likelihood double, _rare array<long>", start, keep)
+    if counts.where(F.col("n") < vocabulary.least).isEmpty():
+        return scored.drop("_rare").withColumn("per_word", per_word)
+    scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
+    own = (scored.select("_row", F.explode("_rare").alias("word")).join(counts.where(F.col("n") < vocabulary.least), "word")
+           .groupBy("_row").agg(F.sum(F.log("n")).alias("_own")))
+    return (scored.join(own, "_row", "left").withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_own", F.lit(0.0)))
+            .drop("_row", "_rare", "_own").withColumn("per_word", per_word))

@@ -117,8 +117,9 @@ def test_likelihood_prefers_real_word_order(spark, docs):
     def mean(frame):
         import pyarrow as pa
 
-        bucket, before = pseudo_likelihood.buckets(pa.array([r["text"] for r in frame.collect()]))
-        return network.log_probability(vocabulary.contexts(bucket, before), vocabulary.cls[bucket]).mean()
+        word, before = pseudo_likelihood.word_hashes(pa.array([r["text"] for r in frame.collect()]))
+        number = vocabulary.numbers(word)
+        return network.log_probability(vocabulary.contexts(word, number, before), vocabulary.cls[number]).mean()
 
     assert mean(texts) > mean(shuffled)
     scored = pseudo_likelihood.score(brute.frame(spark)).collect()
@@ -131,3 +132,13 @@ def test_likelihood_learns_every_place(spark):
     texts = spark.createDataFrame([(i, " ".join(cycle * 50)) for i in range(400)], "doc_id long, text string")
     # Each word has a class of its own, so the rest of its probability is one.
     assert pseudo_likelihood.score(texts).where("per_word < -0.5").count() == 0
+
+
+def test_likelihood_counts_each_of_many_words(spark):
+    """Made-up texts of one word: of 300,100 rare words, most occur twice and score higher by log 2."""
+    word = F.when(F.col("id") < 300_000, F.concat(F.lit("a"), "id")).otherwise(F.concat(F.lit("b"), "id")).alias("text")
+    texts = spark.range(300_100).select(word).unionAll(spark.range(300_000).select(word)).unionAll(spark.range(9000).select(F.lit("the")))
+    scores = pseudo_likelihood.score(texts).groupBy(F.substring("text", 1, 1).alias("kind")).agg(F.min("log_likelihood").alias("low"), F.max("log_likelihood").alias("high"))
+    found = {r["kind"]: (r["low"], r["high"]) for r in scores.collect()}
+    assert found["a"] == pytest.approx((found["b"][0] + np.log(2),) * 2, abs=1e-4)
+    assert found["b"][0] == pytest.approx(found["b"][1], abs=1e-4)
