@@ -22,9 +22,6 @@ from chataudit.llm.text import SIGNS, span_hashes, utf8, with_text_columns, word
 #: Bytes at the start of a word that are terms of their own, if the word is longer.
 STEMS = (4, 5, 6)
 
-#: Terms are found through a table of 2 ** SLOT_BITS places.
-SLOT_BITS = 20
-
 
 def terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words and stems of a text column, and the row of each."""
@@ -48,12 +45,6 @@ class FactorizationMachine:
     weights: np.ndarray
     vectors: np.ndarray
 
-    def slots(self) -> np.ndarray:
-        """The number of the term at each place of the table, or the number of terms where there is none."""
-        table = np.full(1 << SLOT_BITS, len(self.hashes), np.int32)
-        table[self.hashes[::-1] & np.uint32((1 << SLOT_BITS) - 1)] = np.arange(len(self.hashes))[::-1]
-        return table
-
     def logits(self, term: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
         """``term`` and ``row``: distinct pairs, by number."""
         linear = np.bincount(row, self.weights[term], rows)
@@ -62,12 +53,14 @@ class FactorizationMachine:
             pairs += np.bincount(row, v[term], rows) ** 2 - np.bincount(row, v[term] ** 2, rows)
         return self.bias + linear + pairs / 2
 
-    def score(self, column: pa.Array, slots: np.ndarray) -> np.ndarray:
+    def score(self, column: pa.Array) -> np.ndarray:
         hashes, row = terms(column)
-        term = slots[hashes & np.uint32((1 << SLOT_BITS) - 1)]
-        known = np.flatnonzero(term < len(self.hashes))
-        known = known[self.hashes[term[known]] == hashes[known]]
-        pairs = np.unique(row[known] * len(self.hashes) + term[known])
+        order = np.argsort(self.hashes)
+        at = np.searchsorted(self.hashes[order], hashes)
+        known = np.flatnonzero(at < len(order))
+        term = order[at[known]]
+        same = self.hashes[term] == hashes[known]
+        pairs = np.unique(row[known[same]] * len(self.hashes) + term[same])
         logits = self.logits(pairs % max(1, len(self.hashes)), pairs // max(1, len(self.hashes)), len(column))
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
@@ -144,8 +137,4 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 def score(df: DataFrame, machine: FactorizationMachine, text: str = "text", keep: "list[str] | None" = None) -> DataFrame:
     """``df`` with ``toxicity``, from 0 to 1. Null and empty texts get the score of a text without known terms."""
-    def start():
-        slots = machine.slots()
-        return lambda column: [pa.array(machine.score(column, slots), pa.float64())]
-
-    return with_text_columns(df, text, "toxicity double", start, keep)
+    return with_text_columns(df, text, "toxicity double", lambda: lambda column: [pa.array(machine.score(column), pa.float64())], keep)

@@ -6,6 +6,7 @@ import re
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,17 @@ def test_toxicity_learns_pairs_and_takes_odd_rows(spark):
     assert toxicity.score(brute.frame(spark), machine).where("toxicity BETWEEN 0 AND 1").count() == len(brute.ODD)
 
 
+def test_toxicity_tells_terms_with_equal_low_bits_apart():
+    """Of many made-up words, two have hashes that end in the same 20 bits."""
+    words, seen = pa.array([f"w{i}" for i in range(5000)]), {}
+    for word, term in zip(words.to_pylist(), toxicity.terms(words)[0].tolist()):
+        if seen.setdefault(term % (1 << 20), (word, term)) != (word, term):
+            break
+    pair = [seen[term % (1 << 20)], (word, term)]
+    machine = toxicity.FactorizationMachine(np.array([t for _, t in pair], np.uint32), 0.0, np.array([2.0, 1.0]), np.zeros((2, 4)))
+    assert machine.score(pa.array([w for w, _ in pair])) == pytest.approx(1 / (1 + np.exp([-2.0, -1.0])))
+
+
 def test_boilerplate_by_site(spark):
     rows = [(i, f"Menu\nown line {i}", "a") for i in range(20)] + [(99, "Menu\nother site", "b"), (98, None, "a"), (97, "", None), (96, "Menu", "a")]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -115,8 +127,6 @@ def test_likelihood_prefers_real_word_order(spark, docs):
     network = pseudo_likelihood.train(texts.select("text"), vocabulary)
 
     def mean(frame):
-        import pyarrow as pa
-
         word, before = pseudo_likelihood.word_hashes(pa.array([r["text"] for r in frame.collect()]))
         number = vocabulary.numbers(word)
         return network.log_probability(vocabulary.contexts(word, number, before), vocabulary.cls[number]).mean()
