@@ -82,12 +82,20 @@ def proposals(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of spans that may be personal data; they may overlap."""
     found = [(m.start(), 0, m.end()) for m in SPELT_MAIL.finditer(text)] if "at)" in text or "at]" in text else []
     for m in ANY_NUMBER.finditer(text):
-        n = m.end() - m.start()
-        if 7 <= n <= 60:
-            digits = len(digits_of(m[0]))
-            groups = len(re.findall("[0-9]+", m[0]))
-            found += [(m.start(), kind, m.end()) for kind, fits in (
-                (1, groups == 4 and digits <= 12), (2, 12 <= digits <= 19), (3, 7 <= digits <= 15)) if fits]
+        if m.end() - m.start() < 7:
+            continue
+        # Numbers may stand side by side, so each row of neighbouring groups of digits may be one.
+        groups = [g.span() for g in re.finditer("[0-9]+", m[0])]
+        for i, (start, _) in enumerate(groups):
+            start, digits = m.start() + start - (start > 0 and m[0][start - 1] in "+("), 0
+            for j, (lo, hi) in enumerate(groups[i:], 1):
+                digits += hi - lo
+                if digits > 19:
+                    break
+                end = m.start() + hi
+                if end - start >= 7:
+                    found += [(start, kind, end) for kind, fits in (
+                        (1, j == 4 and digits <= 12), (2, 12 <= digits), (3, 7 <= digits <= 15)) if fits]
     return found
 
 
@@ -111,8 +119,10 @@ def rewritten(span: str, kind: int, choose: random.Random) -> str:
     if kind == 1:
         return span.replace(".", choose.choice([" . ", "-", ". "]))
     if kind == 2:
-        return choose.choice([".", "_", " - ", "/"]).join(re.findall("[0-9]{1,4}", digits_of(span)))
-    return choose.choice([span.lstrip("+"), re.sub("[ ()-]+", ".", span).strip("+."), re.sub("[ ()-]+", "/", span)])
+        return choose.choice([" ", "-", ".", "_", " - ", "/"]).join(re.findall("[0-9]{1,4}", digits_of(span)))
+    # Phone numbers are also written without their country.
+    local = choose.choice([span.lstrip("+"), re.sub(r"^\+[0-9]{1,3}[ ().-]+", "", span)])
+    return choose.choice([local, re.sub("[ ().-]+", choose.choice("-./ "), local).strip("-./ ")])
 
 
 @dataclass
@@ -137,14 +147,20 @@ class SpanModel:
 
 
 def examples(text: str, choose: random.Random) -> list[list[float]]:
-    """Features and label of the rewritten spans of a text, and of the proposals that aren't such spans."""
+    """Features and label of the rewritten spans of a text, and of the proposals that aren't such spans.
+
+    Half of the numbers get another number beside them, in their own format or rewritten.
+    """
     known = checked_spans(text)
     rows = [features(text, *s) + [0.0] for s in proposals(text) if not any(s[0] < e and b < s[2] for b, _, e in known)]
     for start, kind, end in known:
         span = rewritten(text[start:end], kind, choose)
-        around = text[max(0, start - 20):start] + span + text[end:end + 20]
+        beside = choose.choice(["", choose.choice([" 12/25", " 123", f" {span}"])]) if kind else ""
+        span = choose.choice([span, text[start:end]]) if beside else span
+        around = text[max(0, start - 20):start] + span + beside + text[end:end + 20]
         at = min(20, start)
-        rows += [features(around, b, k, e) + [float(k == kind)] for b, k, e in proposals(around) if b < at + len(span) and at < e]
+        rows += [features(around, b, k, e) + [float(k == kind and (not kind or b <= at + (span[0] in "+(") and digits_of(around[b:e]) == digits_of(span)))]
+                 for b, k, e in proposals(around) if b < at + len(span) and at < e]
     return rows
 
 

@@ -117,6 +117,10 @@ def test_model_adds_spans_in_other_formats(spark, data_root):
     found = {r["doc_id"]: [tuple(x) for x in r["private"]] for r in private_data.find(rows, model).collect()}
     assert found[2] == [("email", 5, 20, True)] and found[3] == []
     assert found[1] == [("card", 9, 28, False)]
+    # Test numbers again, with another number beside them.
+    for text, spans in (("card 4111 1111 1111 1111 12/25", {(5, 2, 24)}), ("call 555-123-4567 555-987-6543", {(5, 3, 17), (18, 3, 30)})):
+        assert spans <= set(private_data.proposals(text))
+    assert model.select("card 4111 1111 1111 1111 12/25", []) == [(5, 2, 24)]
 
 
 def test_likelihood_prefers_real_word_order(spark, docs):
