@@ -1,0 +1,14 @@
+"""Stages of the corpus pipeline on rows made up for the tests."""
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    """Rows with repeated and missing ids, and a unique text that shares its id with a copy."""
+    copied, other, third = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, copied), (2, copied + " end"), (2, "a text of its own that nobody else has"), (3, other), (3, other),
+            (None, third), (None, third), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    expected = [rows[i] for i in (0, 2, 3, 5, 7, 8, 9)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
