@@ -6,9 +6,10 @@ these, generators with high recall propose overlapping spans in other formats
 Boosted trees score the proposals by their format and context, and a threshold
 for each kind, calibrated on held-out examples, selects those to redact.
 
-The trees learn on a bounded sample of texts. Examples are the spans that pass
+The trees learn on a bounded sample of texts, drawn for each kind from the texts
+that have it, so that rare kinds are learnt too. Examples are the spans that pass
 their checks, each rewritten in another format, against the proposals that
-aren't such spans. Texts are searched whole, row by row, without a shuffle.
+aren't such spans. Texts are searched whole, row by row.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import random
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chataudit.llm.boosting import BoostedTrees
-from chataudit.llm.text import with_text_columns
+from chataudit.llm.text import materialize, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -165,9 +167,20 @@ def examples(text: str, choose: random.Random) -> list[list[float]]:
 
 
 def train(df: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 5_000, seed: int = 7) -> SpanModel:
-    """Fit trees on the proposals in at most ``sample`` texts (those with a digit or an @, by hash)."""
-    chosen = (df.where(F.col(text).rlike("[0-9]{4}|@")).select(F.xxhash64(key, text).alias("_order"), F.col(text).alias("_text"))
-              .where(F.length("_text") < 100_000).orderBy("_order").limit(sample))
+    """Fit trees on the proposals in at most ``sample`` texts: an equal share (by hash) of those with each kind, and of all."""
+    texts = (df.where(F.col(text).rlike("[0-9]|@")).select(F.xxhash64(key, text).alias("_order"), F.col(text).alias("_text"))
+             .where(F.length("_text") < 100_000))
+
+    def kinds(batches):
+        for batch in batches:
+            found = [(k, o) for o, t in zip(batch["_order"].to_pylist(), batch["_text"].to_pylist())
+                     for k in {len(KINDS), *(k for _, k, _ in checked_spans(t))}]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate((pa.int32(), pa.int64()))], ["kind", "_order"])
+
+    found = materialize(texts.mapInArrow(kinds, "kind int, _order long").distinct(), "private-kinds")
+    share = sample // (len(KINDS) + 1)
+    wanted = reduce(DataFrame.unionAll, (found.where(F.col("kind") == k).select("_order").orderBy("_order").limit(share) for k in range(len(KINDS) + 1)))
+    chosen = texts.join(F.broadcast(wanted.distinct()), "_order").dropDuplicates(["_order"]).coalesce(1).sortWithinPartitions("_order")
 
     def run(batches):
         choose = random.Random(seed)
@@ -183,6 +196,7 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text", sample: int =
     for kind in range(len(KINDS)):
         test = rows[held & (rows[:, 0] == kind)]
         if test[:, -1].sum() < 5:
+            model.thresholds[kind] = PRECISION  # too few to calibrate: the trees must be as sure
             continue
         scores = model.trees.score(test[:, :-1])
         order = np.argsort(-scores)

@@ -123,6 +123,13 @@ def test_model_adds_spans_in_other_formats(spark, data_root):
     assert model.select("card 4111 1111 1111 1111 12/25", []) == [(5, 2, 24)]
 
 
+def test_model_learns_rare_kinds(spark):
+    """Made-up texts, of which one in 500 has an IP address."""
+    rows = [(i, f"host 10.{i % 7}.3.{i // 120} is up" if i % 500 == 0 else f"user{i}@example.com wrote on 2024-01-{i % 28 + 1}") for i in range(30_000)]
+    model = private_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.select("host 10 . 4 . 3 . 77 is up", []) == [(5, 1, 20)]
+
+
 def test_likelihood_prefers_real_word_order(spark, docs):
     """Texts of the corpus score higher than the same words shuffled."""
     texts = docs.where(F.size(F.split("text", " ")) > 100).select("doc_id", "text")
