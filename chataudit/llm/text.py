@@ -94,6 +94,18 @@ def words(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = SPACES) ->
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray) -> pa.Array:
+    """One string for each row: its words joined by one blank. ``before`` has each row's first word, and the total."""
+    size = ends - starts + 1
+    # No blank behind a row's last word.
+    last = before[1:][np.diff(before) > 0] - 1
+    size[last] -= 1
+    joined = data[ranges(starts, size)]
+    total = np.append(0, np.cumsum(size))
+    joined[np.delete(total[1:], last) - 1] = 32
+    return pa.Array.from_buffers(pa.string(), len(before) - 1, [None, pa.py_buffer(total[before].astype(np.int32)), pa.py_buffer(joined)])
+
+
 #: For each byte, the byte with A-Z in lower case.
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 

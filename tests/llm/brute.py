@@ -81,3 +81,24 @@ def counters(text):
     lines = [x for x in (text or "").split("\n") if WORD.search(x)]
     return (len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)),
             len({i + j for i, x in enumerate(windows) if seen[x] > 1 for j in range(3)}))
+
+
+def periodic_runs(words):
+    """Start, length and least period of each run, by comparing all words at every distance."""
+    found = {}
+    for q in range(1, len(words) // 4 + 1):
+        start = 0
+        for i in range(len(words) - q + 1):
+            if i + q == len(words) or words[i] != words[i + q]:
+                if i + q - start >= max(6, 4 * q):
+                    found.setdefault((start, i + q - start), q)
+                start = i + 1
+    return sorted(((*run, q) for run, q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def collapse_runs(text):
+    """The runs of a text, and its words without those behind the first period of any run."""
+    words = WORD.findall(text or "")
+    runs = periodic_runs(words)
+    dropped = {i for start, length, q in runs for i in range(start + q, start + length)}
+    return runs, " ".join(w for i, w in enumerate(words) if i not in dropped)
