@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chataudit.llm import (
-    boilerplate, bpe, decontaminate, jaccard, private_data, pseudo_likelihood, quality, substrings, toxicity, word_windows)
+    boilerplate, bpe, decontaminate, jaccard, languages, private_data, pseudo_likelihood, quality, substrings, toxicity,
+    word_windows)
 from chataudit.session import prepare, table_path
 
 #: The tokenizer file in the folder that TOKENIZER_DIR names.
@@ -93,3 +94,11 @@ def remove_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the long byte strings that occur elsewhere too."""
     return substrings.remove_substrings(read(spark, folder), keep=["doc_id"]).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a fifth of them, by hash of the id, is held out of training."""
+    docs = read(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    filters = languages.train(docs.where(~held_out))
+    return languages.identify(docs, filters, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
