@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chataudit.llm import (
-    boilerplate, bpe, decontaminate, jaccard, languages, private_data, pseudo_likelihood, quality, substrings, toxicity,
+    boilerplate, bpe, collocations, decontaminate, jaccard, languages, private_data, pseudo_likelihood, quality, substrings, toxicity,
     word_windows)
 from chataudit.session import prepare, table_path
 
@@ -102,3 +102,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     filters = languages.train(docs.where(~held_out))
     return languages.identify(docs, filters, keep=["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together, of those with 100 occurrences."""
+    return collocations.collocations(read(spark, folder))

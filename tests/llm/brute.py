@@ -102,3 +102,26 @@ def collapse_runs(text):
     runs = periodic_runs(words)
     dropped = {i for start, length, q in runs for i in range(start + q, start + length)}
     return runs, " ".join(w for i, w in enumerate(words) if i not in dropped)
+
+
+def collocations(rows, least, top):
+    """The best phrases of rows (lang, text), by counting all phrases of up to five words."""
+    n, f = Counter(), Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        for piece in re.split("[.,;:!?\n-\r]", lower):
+            words = re.findall("[^ \t]+", piece)
+            n[lang] += len(words)
+            f.update((lang, *words[i:i + size]) for size in range(1, 6) for i in range(len(words) - size + 1))
+    frequent = {p: a for p, a in f.items() if len(p) > 2 and a >= least}
+    within = {(p[0], *p[i:j]) for p, a in frequent.items() for i in range(1, len(p)) for j in range(i + 2, len(p) + 1)
+              if j - i < len(p) - 1 and f[(p[0], *p[i:j])] == a}
+    found = {}
+    for (lang, *words), a in frequent.items():
+        if (lang, *words) not in within:
+            cuts = [(f[(lang, *words[:k])], f[(lang, *words[k:])]) for k in range(1, len(words))]
+            score, _, l, r = min((1000 * a * n[lang] // (l * r), k, l, r) for k, (l, r) in enumerate(cuts))
+            found.setdefault(lang, []).append((-score, -a, " ".join(words).encode(), l, r))
+    return {(lang, rank, phrase.decode(), -a, l, r, n[lang], -score) for lang, best in found.items()
+            for rank, (score, a, phrase, l, r) in enumerate(sorted(best)[:top], 1)}
