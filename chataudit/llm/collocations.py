@@ -63,23 +63,32 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """Batches of the columns ``lang`` and ``text``, a few megabytes at a time."""
     held, size = [], 0
     for part in slices(batches, "text"):
-        held.append(part)
-        size += part.column(1).nbytes
+        held.append(split(part))
+        size += len(held[-1].data)
         if size >= SHARD_BYTES:
-            yield shard(pa.Table.from_batches(held))
+            yield merge(held)
             held, size = [], 0
     if held:
-        yield shard(pa.Table.from_batches(held))
+        yield merge(held)
 
 
-def shard(table: pa.Table) -> Shard:
-    data, offsets = utf8(table["text"])
+def merge(parts: "list[Shard]") -> Shard:
+    """Several slices as one shard. Words are found slice by slice, which takes far more memory than their places."""
+    byte, row = (np.cumsum([0] + [len(x) for x in column]) for column in ([p.data for p in parts], [p.langs for p in parts]))
+    moved = lambda name, by: np.concatenate([getattr(p, name) + n for p, n in zip(parts, by)])
+    whole = lambda name: np.concatenate([getattr(p, name) for p in parts])
+    return Shard(whole("data"), moved("starts", byte), moved("ends", byte), moved("text", row), whole("keys"), whole("joined"),
+                 pa.concat_arrays([p.langs for p in parts]))
+
+
+def split(batch: pa.RecordBatch) -> Shard:
+    data, offsets = utf8(batch.column(1))
     data = LOWER[data]
     starts, ends, before = words(data, offsets, SEPARATORS)
     breaks = np.append(0, np.cumsum(BREAKS[data]))
-    text = np.repeat(np.arange(table.num_rows), np.diff(before))
+    text = np.repeat(np.arange(batch.num_rows), np.diff(before))
     joined = np.append((text[1:] == text[:-1]) & (breaks[starts[1:]] == breaks[ends[:-1]]), False)[:len(starts)]
-    langs = table["lang"].combine_chunks()
+    langs = batch.column(0)
     names, at = utf8(langs)
     # The same word is another one in another language.
     keys = mixed(span_hashes(data, starts, ends) + mixed(span_hashes(names, at[:-1], at[1:]))[text])
