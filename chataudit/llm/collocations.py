@@ -6,10 +6,11 @@ phrase is an interval in both. It grows by one word to the right and to the left
 in turn, and each step finds all words that extend it, with their counts. Spark
 adds up the counts of all shards.
 
-A phrase can't be frequent unless all its word pairs are. So a first pass counts
-hashed words and pairs, and marks the frequent ones in a bitmap of fixed size.
-Shards index only the words in marked pairs. Marks of different pairs may fall
-together, which costs time but changes no count.
+A phrase can't be frequent unless every two and three consecutive words of it are.
+So a first pass counts these by hash, and marks the frequent ones in a bitmap of
+fixed size. Shards index only the words in marked pairs, and extend phrases only by
+marked triples. Marks of different words may fall together, which costs time but
+changes no count.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ LONGEST = 5
 #: Bytes of text that are indexed together.
 SHARD_BYTES = 8_000_000
 
-#: Bits of the bitmap of frequent words and pairs, as a power of two.
+#: Bits of the bitmap of frequent words, pairs and triples, as a power of two.
 MARK_BITS = 27
 
 #: Parts of a language whose best phrases are found on their own first.
@@ -54,9 +55,13 @@ class Shard:
     joined: np.ndarray
     langs: pa.Array
 
-    def pairs(self) -> np.ndarray:
-        """A key for each word and the next one."""
-        return run_hashes(np.append(self.keys, np.uint64(0)), 2)
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A key for each word and those behind it, and whether all of them are in one piece."""
+        whole = np.ones(len(self.keys), bool)
+        for k in range(size - 1):
+            whole[:len(whole) - k] &= self.joined[k:]
+            whole[len(whole) - k:] = False
+        return run_hashes(np.append(self.keys, np.zeros(size - 1, np.uint64)), size), whole
 
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
@@ -96,14 +101,14 @@ def split(batch: pa.RecordBatch) -> Shard:
 
 
 def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair occurs in a shard, by hash."""
+    """How often each word, pair and triple occurs in a shard, by hash."""
     for s in shards(batches):
-        keys, counts = np.unique(np.concatenate([s.keys, s.pairs()[s.joined]]), return_counts=True)
+        keys, counts = np.unique(np.concatenate([s.keys, *(keys[whole] for keys, whole in map(s.runs, (2, 3)))]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
 
 
 def frequent_marks(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap in which each word and pair with at least ``least`` occurrences has its bit set."""
+    """A bitmap in which each word, pair and triple with at least ``least`` occurrences has its bit set."""
     frequent = texts.mapInArrow(hashed_counts, "key long, count long").groupBy("key").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
     bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
     cells = frequent.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.expr(
@@ -139,10 +144,11 @@ def extensions(index: FmIndex, low: np.ndarray, high: np.ndarray) -> tuple[np.nd
     return number, symbol, place[:, 0], place[:, 1]
 
 
-def phrases(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def phrases(symbols: np.ndarray, triple: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each number of words from 2 on, a place where each phrase starts, and its count.
 
-    Symbol 0 separates stretches of words, and is first and last.
+    Symbol 0 separates stretches of words, and is first and last. ``triple`` tells
+    for each place whether phrases may hold the three words that start there.
     """
     before, behind = FmIndex(symbols, LONGEST), FmIndex(symbols[::-1].copy(), LONGEST)
     low, high = before.begin[1:-1], before.begin[2:]
@@ -156,10 +162,12 @@ def phrases(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = np.append(True, number[1:] != number[:-1])[:len(number)]
         # Occurrences with a smaller word on that side come first in the order of the other side.
         low = low[number] + smaller - np.repeat(smaller[first], np.diff(np.append(np.flatnonzero(first), len(number))))
-        word = symbol > 0
-        low, start, count = low[word], start[word], count[word]
-        yield size, before.suffixes[low if size % 2 == 0 else start], count
-        low, other, high = start, low, end[word]
+        place = before.suffixes[low if size % 2 == 0 else start]
+        kept = symbol > 0
+        if size > 2:
+            kept[kept] = triple[place[kept] + (size - 3 if size % 2 == 0 else 0)]
+        yield size, place[kept], count[kept]
+        low, other, high = start[kept], low[kept], end[kept]
 
 
 def counts_of(s: Shard, marks: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
@@ -167,7 +175,7 @@ def counts_of(s: Shard, marks: np.ndarray) -> Iterator[tuple[np.ndarray, int, np
     known = np.flatnonzero(marked(marks, s.keys))
     _, first, count = np.unique(s.keys[known], return_index=True, return_counts=True)
     yield known[first], 1, count
-    linked = s.joined & marked(marks, s.pairs())
+    linked, triple = (whole & marked(marks, keys) for keys, whole in map(s.runs, (2, 3)))
     kept = np.flatnonzero(linked | np.append(False, linked[:-1])[:len(linked)])
     if not len(kept):
         return
@@ -177,7 +185,7 @@ def counts_of(s: Shard, marks: np.ndarray) -> Iterator[tuple[np.ndarray, int, np
     symbols[place] = np.unique(s.keys[kept], return_inverse=True)[1] + 1
     word = np.zeros(len(symbols), np.int64)
     word[place] = kept
-    for size, start, count in phrases(symbols):
+    for size, start, count in phrases(symbols, triple[word]):
         yield word[start], size, count
 
 
