@@ -4,16 +4,18 @@ Each rollup is a table of partial counts keyed by a time bucket and a key.
 Counts are additive, so rollups computed on separate batches merge by
 summing (``merge_rollup``), which is how streaming keeps them current.
 Summaries and time series read the rollups, never the raw logs.
+``store_rollups`` keeps the three request rollups as tables that they can read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chataudit.config import DAY_MS
 from chataudit.functions.columns import empty_if_null, ts_between, utc_day, utc_hour_start
 from chataudit.functions.labels import message_raw_type, metric_raw_type, simple_label
+from chataudit.sources.sinks import write_table
 
 #: Key columns and count column of each rollup.
 ROLLUPS = {
@@ -80,6 +82,28 @@ def merge_rollup(partials: DataFrame, keys=("day", "msg_type"), count: str = "cn
     return partials.groupBy(*keys).agg(F.sum(count).cast("long").alias(count))
 
 
+def store_rollups(requests: DataFrame, path: str) -> None:
+    """Write the three request rollups as tables below ``path``, which must not exist yet.
+
+    The log is read, and copies of requests removed, once: all three come from
+    counts by hour, type and user, which are stored first.
+    """
+    spark = requests.sparkSession
+    write_table(distinct_requests(requests).groupBy(
+        utc_hour_start("log_timestamp").alias("hour_ts"), "msg_type", F.col("sess_user_id").alias("usr_id"))
+        .agg(F.count(F.lit(1)).alias("n")), f"{path}/request_counts")
+    counts = spark.read.parquet(f"{path}/request_counts")
+    day, total = utc_day("hour_ts").alias("day"), F.sum("n")
+    write_table(counts.groupBy(day, "msg_type").agg(total.alias("cnt")), f"{path}/daily_types")
+    write_table(counts.where("usr_id != ''").groupBy(day, "usr_id").agg(total.alias("event_count")), f"{path}/daily_users")
+    write_table(counts.groupBy("hour_ts", "msg_type").agg(total.alias("event_count")), f"{path}/hourly_load")
+
+
+def stored_rollup(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A rollup written by ``store_rollups``: daily_types, daily_users or hourly_load."""
+    return spark.read.parquet(f"{path}/{name}")
+
+
 def _check_range(from_ts: int, to_ts: int) -> None:
     if to_ts <= from_ts:
         raise ValueError("to_ts must be after from_ts")
@@ -141,6 +165,23 @@ def analytics_summary(daily_types: DataFrame, daily_users: DataFrame, hourly_loa
     return by_type.unionByName(users).unionByName(hours)
 
 
+def daily_summaries(daily_types: DataFrame, daily_users: DataFrame, hourly_load: DataFrame, k: int = 20) -> DataFrame:
+    """The summary of every day that has requests: (day, section, name, value).
+
+    Sections and names are those of ``analytics_summary``. The k most active users
+    are picked in each task first, so that no task sorts all users of a day.
+    """
+    def section(name: str, rows: DataFrame, key, value: str) -> DataFrame:
+        return rows.groupBy("day", key.alias("name")).agg(F.sum(value).alias("value")) \
+            .select("day", F.lit(name).alias("section"), "name", "value")
+
+    hour = F.pmod(F.floor(F.unix_seconds("hour_ts") / 3600), F.lit(24)).cast("string")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("value"), F.asc("name")))
+    users = section("top_users", daily_users, F.col("usr_id"), "event_count").withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
+    return section("by_type", daily_types, simple_label("msg_type"), "cnt").unionByName(users) \
+        .unionByName(section("by_hour", hourly_load.withColumn("day", utc_day("hour_ts")), hour, "event_count"))
+
+
 def timeseries_hourly(hourly_load: DataFrame, metric: str, from_ts: int, to_ts: int,
                       interval: str = "hour") -> DataFrame:
     """``(ts, value)`` per counted hour for one metric, ascending, without gap filling."""

@@ -1,8 +1,9 @@
 """Session, rollup and analytics jobs over a folder of log tables.
 
 Rollup jobs write their rollup table under the session's checkpoint folder
-(a fresh folder per run) and return it as read back; analytics jobs build
-the rollups they read in the same plan, from the days they ask for.
+(a fresh folder per run) and return it as read back. Analytics jobs answer from
+the rollups of ``store_rollups`` when given their folder, else from the days of
+the log that they ask for.
 """
 
 from __future__ import annotations
@@ -73,48 +74,70 @@ def merge_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return ru.merge_rollup(partials, ("day", "msg_type"), "cnt")
 
 
-def _requests(spark: SparkSession, folder: str, from_ts: int, to_ts: int, metric: "str | None" = None) -> DataFrame:
-    """The requests that an analysis of a range (and of one metric) reads."""
+def store_rollups(spark: SparkSession, folder: str, store: "str | None" = None) -> str:
+    """Write the request rollups below ``store``, by default a fresh folder, and return it.
+
+    The analytics jobs answer from such a store when they are given it.
+    """
+    store = store or scratch_path(spark, "rollups")
+    ru.store_rollups(Tables(spark, folder).requests, store)
+    return store
+
+
+def daily_summaries(spark: SparkSession, folder: str, store: "str | None" = None) -> DataFrame:
+    """The summary of every single day, answered from stored rollups (written first, unless given)."""
+    store = store or store_rollups(spark, folder)
+    return ru.daily_summaries(*[ru.stored_rollup(spark, store, name) for name in ("daily_types", "daily_users", "hourly_load")])
+
+
+#: The builder of each request rollup.
+BUILDERS = {"daily_types": ru.rollup_daily_types, "daily_users": ru.rollup_daily_users, "hourly_load": ru.rollup_hourly_load}
+
+
+def _rollup(spark: SparkSession, folder: str, name: str, store: "str | None", from_ts: int, to_ts: int,
+            metric: "str | None" = None) -> DataFrame:
+    """A request rollup from the store, or else built from the days (and of the metric) that an analysis reads."""
+    if store is not None:
+        return ru.stored_rollup(spark, store, name)
     raw_type = metric_raw_type(metric) if metric is not None else None
-    return ru.requests_on_days(Tables(spark, folder).requests, from_ts, to_ts, raw_type)
+    return BUILDERS[name](ru.requests_on_days(Tables(spark, folder).requests, from_ts, to_ts, raw_type))
 
 
 def events_by_type(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
-                   to_ts: int = DEFAULT_TO_MS) -> DataFrame:
+                   to_ts: int = DEFAULT_TO_MS, store: "str | None" = None) -> DataFrame:
     """Requests per simple label over the default two months."""
-    return ru.events_by_type(ru.rollup_daily_types(_requests(spark, folder, from_ts, to_ts)), from_ts, to_ts)
+    return ru.events_by_type(_rollup(spark, folder, "daily_types", store, from_ts, to_ts), from_ts, to_ts)
 
 
 def top_users(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
-              to_ts: int = DEFAULT_TO_MS, k: int = 20) -> DataFrame:
+              to_ts: int = DEFAULT_TO_MS, k: int = 20, store: "str | None" = None) -> DataFrame:
     """The 20 most active users over the default two months."""
-    return ru.top_users(ru.rollup_daily_users(_requests(spark, folder, from_ts, to_ts)), from_ts, to_ts, k)
+    return ru.top_users(_rollup(spark, folder, "daily_users", store, from_ts, to_ts), from_ts, to_ts, k)
 
 
 def activity_by_hour(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
-                     to_ts: int = DEFAULT_TO_MS) -> DataFrame:
+                     to_ts: int = DEFAULT_TO_MS, store: "str | None" = None) -> DataFrame:
     """Requests per UTC hour of day over the default two months."""
-    return ru.activity_by_hour(ru.rollup_hourly_load(_requests(spark, folder, from_ts, to_ts)), from_ts, to_ts)
+    return ru.activity_by_hour(_rollup(spark, folder, "hourly_load", store, from_ts, to_ts), from_ts, to_ts)
 
 
 def analytics_summary(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
-                      to_ts: int = DEFAULT_TO_MS) -> DataFrame:
-    """The summary: totals per label, top 20 users and requests per hour of day."""
-    req = ru.distinct_requests(_requests(spark, folder, from_ts, to_ts))
-    return ru.analytics_summary(
-        ru.rollup_daily_types(req, deduped=True), ru.rollup_daily_users(req, deduped=True),
-        ru.rollup_hourly_load(req, deduped=True), from_ts, to_ts)
+                      to_ts: int = DEFAULT_TO_MS, store: "str | None" = None) -> DataFrame:
+    """The summary: totals per label, top 20 users and requests per hour of day, from stored rollups."""
+    if store is None:
+        # All three parts read the log, so one pass over its days is stored for them.
+        store = scratch_path(spark, "rollups")
+        ru.store_rollups(ru.requests_on_days(Tables(spark, folder).requests, from_ts, to_ts), store)
+    return ru.analytics_summary(*[ru.stored_rollup(spark, store, name) for name in BUILDERS], from_ts, to_ts)
 
 
-def timeseries_hourly(spark: SparkSession, folder: str, metric: str = "auth.login",
-                      from_ts: int = DEFAULT_FROM_MS, to_ts: int = DEFAULT_TO_MS) -> DataFrame:
+def timeseries_hourly(spark: SparkSession, folder: str, metric: str = "auth.login", from_ts: int = DEFAULT_FROM_MS,
+                      to_ts: int = DEFAULT_TO_MS, store: "str | None" = None) -> DataFrame:
     """Hourly logins over the default two months."""
-    return ru.timeseries_hourly(ru.rollup_hourly_load(_requests(spark, folder, from_ts, to_ts, metric)), metric,
-                                from_ts, to_ts)
+    return ru.timeseries_hourly(_rollup(spark, folder, "hourly_load", store, from_ts, to_ts, metric), metric, from_ts, to_ts)
 
 
-def timeseries_daily(spark: SparkSession, folder: str, metric: str = "message.create",
-                     from_ts: int = DEFAULT_FROM_MS, to_ts: int = DEFAULT_TO_MS) -> DataFrame:
+def timeseries_daily(spark: SparkSession, folder: str, metric: str = "message.create", from_ts: int = DEFAULT_FROM_MS,
+                     to_ts: int = DEFAULT_TO_MS, store: "str | None" = None) -> DataFrame:
     """Daily posts over the default two months."""
-    return ru.timeseries_daily(ru.rollup_daily_types(_requests(spark, folder, from_ts, to_ts, metric)), metric,
-                               from_ts, to_ts)
+    return ru.timeseries_daily(_rollup(spark, folder, "daily_types", store, from_ts, to_ts, metric), metric, from_ts, to_ts)
