@@ -73,19 +73,20 @@ def detect_topic_enumeration(subscriptions: DataFrame, grid: Grid = DEFAULT_GRID
     return out.select("as_of", "user_id", F.col("n").alias("subscription_attempts"))
 
 
-def _counted(rows: DataFrame, keys, t, window_ms, grid, min_count, name) -> DataFrame:
-    intervals = sl.window_counts(rows, keys, t, window_ms, grid)
-    return sl.expand_points(intervals, grid, min_count).select("as_of", *keys, F.col("n").alias(name))
+def mass_delete_counts(messages: DataFrame, grid: Grid = DEFAULT_GRID,
+                       rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The number of DELETE records in each author's look-back, on intervals of schedule points."""
+    rows = _upto(messages, grid).where((F.col("action") == "DELETE") & F.col("msg_from_user_id").isNotNull()) \
+        .select("log_id", F.col("msg_from_user_id").alias("user_id"), _t().alias("t")) \
+        .dropDuplicates(["log_id"])
+    return sl.window_counts(rows, ["user_id"], F.col("t"), rules.mass_delete_window_ms, grid)
 
 
 def detect_mass_delete(messages: DataFrame, grid: Grid = DEFAULT_GRID,
                        rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Authors with many DELETE records in a short window."""
-    rows = _upto(messages, grid).where((F.col("action") == "DELETE") & F.col("msg_from_user_id").isNotNull()) \
-        .select("log_id", F.col("msg_from_user_id").alias("user_id"), _t().alias("t")) \
-        .dropDuplicates(["log_id"])
-    return _counted(rows, ["user_id"], F.col("t"), rules.mass_delete_window_ms, grid,
-                    rules.mass_delete_min, "delete_count")
+    found = sl.expand_points(mass_delete_counts(messages, grid, rules), grid, rules.mass_delete_min)
+    return found.select("as_of", "user_id", F.col("n").alias("delete_count"))
 
 
 def off_hours(c: str, rules: RuleConfig):
@@ -93,14 +94,20 @@ def off_hours(c: str, rules: RuleConfig):
     return (hour < rules.off_hours_start) | (hour >= rules.off_hours_end)
 
 
-def detect_off_hours(requests: DataFrame, grid: Grid = DEFAULT_GRID,
+def off_hours_counts(requests: DataFrame, grid: Grid = DEFAULT_GRID,
                      rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Users with many requests outside business hours (local hour of the rule's zone)."""
+    """The number of off-hours requests in each user's look-back, on intervals of schedule points."""
     rows = _upto(requests, grid).where((F.col("sess_user_id") != "") & off_hours("log_timestamp", rules)) \
         .select("log_id", F.col("sess_user_id").alias("user_id"), _t().alias("t")) \
         .dropDuplicates(["log_id"])
-    return _counted(rows, ["user_id"], F.col("t"), rules.off_hours_window_ms, grid,
-                    rules.off_hours_min, "request_count")
+    return sl.window_counts(rows, ["user_id"], F.col("t"), rules.off_hours_window_ms, grid)
+
+
+def detect_off_hours(requests: DataFrame, grid: Grid = DEFAULT_GRID,
+                     rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Users with many requests outside business hours (local hour of the rule's zone)."""
+    found = sl.expand_points(off_hours_counts(requests, grid, rules), grid, rules.off_hours_min)
+    return found.select("as_of", "user_id", F.col("n").alias("request_count"))
 
 
 def detect_privilege_escalation(accounts: DataFrame, grid: Grid = DEFAULT_GRID,

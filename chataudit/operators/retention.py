@@ -1,6 +1,6 @@
-"""Retention report: per policy, the table's row count and the rows past retention.
+"""Retention: how many rows of each table are past it, and copies of the tables without them.
 
-Nothing is deleted. Policies are a small configuration table (one row per
+The tables given are never changed. Policies are a small configuration table (one row per
 table), so they are collected once and each table is counted with its own
 cut-off in a single global aggregate: one scan of the time column, no
 shuffle of rows.
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chataudit.config import DAY_MS, DEFAULT_AS_OF_MS
-from chataudit.functions.columns import ts_lit
+from chataudit.functions.columns import month_key, ts_lit
+from chataudit.session import table_path
+from chataudit.sources.sinks import write_table
 
 #: Time column of each table that retention applies to.
 TIME_COLUMNS = {
@@ -25,6 +27,32 @@ TIME_COLUMNS = {
 }
 
 
+def policy_days(policies: DataFrame) -> "dict[str, int | None]":
+    """The days of retention of each log that has a policy, None for no limit."""
+    rows = policies.where(F.col("table_name").isin(*TIME_COLUMNS)).select("table_name", "retention_days").distinct().collect()
+    return {r["table_name"]: r["retention_days"] for r in rows}
+
+
+def enforce_retention(policies: DataFrame, tables: "dict[str, DataFrame]", target: str, as_of: int) -> DataFrame:
+    """Write each table that has a policy to ``<target>/<table>.parquet`` without its expired rows.
+
+    A row is expired when its time lies more than the policy's days before
+    ``as_of``; rows without a time stay. Returns ``kept_rows`` and ``removed_rows``
+    for each table and month. Rows are neither shuffled nor changed, and the
+    counts read the time column alone.
+    """
+    counts = policies.sparkSession.createDataFrame([], "table_name string, month int, kept_rows long, removed_rows long")
+    for name, days in policy_days(policies).items():
+        if name not in tables:
+            continue
+        time = F.col(TIME_COLUMNS[name])
+        keep = F.lit(True) if days is None else time.isNull() | (time >= ts_lit(as_of - days * DAY_MS))
+        write_table(tables[name].where(keep), table_path(target, name))
+        counts = counts.unionByName(tables[name].groupBy(month_key(time).alias("month")).agg(
+            F.count_if(keep).alias("kept_rows"), F.count_if(~keep).alias("removed_rows")).withColumn("table_name", F.lit(name)))
+    return counts
+
+
 def retention_report(policies: DataFrame, tables: "dict[str, DataFrame]",
                      as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Per policy row: row_count and expired_rows of its table as stored, or NULLs

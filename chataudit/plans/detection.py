@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from chataudit.config import DEFAULT_GRID, DEFAULT_RULES
 from chataudit.operators import detectors as dt
+from chataudit.operators import backtest
 from chataudit.operators.detection import run_detection as _run
+from chataudit.operators.incident_cycle import IncidentCycle
 from chataudit.plans.tables import Tables
 from chataudit.session import scratch_path
 
@@ -75,6 +78,23 @@ def run_detection(spark: SparkSession, folder: str) -> DataFrame:
     return opened
 
 
+def incident_cycle(spark: SparkSession, folder: str, decide: Callable[[DataFrame], DataFrame], root: "str | None" = None) -> DataFrame:
+    """The current incidents after detection, the triage that ``decide`` returns, and further detection.
+
+    The incident log is kept below ``root`` (by default a fresh folder); a cycle
+    that was stopped goes on there.
+    """
+    t = Tables(spark, folder)
+    cycle = IncidentCycle(t.requests, t.messages, t.subscriptions, t.accounts, t.incidents, decide, root or scratch_path(spark, "incident_cycle"))
+    return cycle.run().select("incident_id", "type", "status", "user_id", "detected_at", "updated_at")
+
+
+def backtest_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of each counting rule over the whole schedule, at thresholds from half to twice its setting."""
+    t = Tables(spark, folder)
+    return backtest.backtest_thresholds(t.requests, t.messages, t.subscriptions)
+
+
 #: The job of each rule.
 RULE_JOBS = (detect_password_spraying, detect_credential_stuffing, detect_concurrent_sessions, detect_mass_delete,
              detect_volume_anomaly, detect_topic_enumeration, detect_inactive_activation, detect_off_hours,

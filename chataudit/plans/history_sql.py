@@ -1,4 +1,4 @@
-"""Reference SQL of queries on states over time and on stored rollups, used to test them.
+"""Reference SQL of queries on states over time, stored rollups and retention, used to test them.
 
 Each statement compares every record with every point in time it may matter for.
 """
@@ -35,7 +35,22 @@ UNION ALL SELECT day, 'top_users', name, value FROM users
 UNION ALL SELECT {DAY}, 'by_hour', CAST(t // 3600000 % 24 AS VARCHAR), count(*) FROM r GROUP BY 1, 3
 """
 
+#: The logs that retention applies to, with their time columns.
+LOG_TIMES = {"client_req_log": "log_timestamp", "message_log": "log_timestamp", "subscription_log": "log_timestamp",
+             "account_log": "log_timestamp", "incident_log": "detected_at", "export_job_log": "created_at"}
+
+#: As of 2025-07-01T00:00:00Z.
+ENFORCE_RETENTION_SQL = "WITH t AS (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, epoch_ms({time}) AS t FROM {table}" for table, time in LOG_TIMES.items()) + f"""),
+e AS (SELECT table_name, {DAY} AS day, coalesce(t < 1751328000000 - CAST(retention_days AS BIGINT) * 86400000, false) AS expired
+      FROM t JOIN retention_policies USING (table_name))
+SELECT table_name, CAST(year(day) * 100 + month(day) AS INTEGER) AS month,
+       count(*) FILTER (NOT expired) AS kept_rows, count(*) FILTER (expired) AS removed_rows
+FROM e GROUP BY 1, 2
+"""
+
 HISTORY_SQL = {
+    "enforce_retention": ENFORCE_RETENTION_SQL,
     "message_audience": MESSAGE_AUDIENCE_SQL,
     "role_history": ROLE_HISTORY_SQL,
     "daily_summaries": DAILY_SUMMARIES_SQL,

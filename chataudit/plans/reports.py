@@ -14,7 +14,8 @@ from chataudit.config import DEFAULT_AS_OF_MS, ms
 from chataudit.operators import exports as ex
 from chataudit.operators import incidents as inc
 from chataudit.operators import messages as mg
-from chataudit.operators.retention import TIME_COLUMNS, retention_report as _retention
+from chataudit.operators import retention
+from chataudit.operators.export_queue import ExportQueue
 from chataudit.plans.tables import Tables
 from chataudit.session import scratch_path
 from chataudit.sources.sinks import append_new, write_table
@@ -120,6 +121,13 @@ def export_messages_json(spark: SparkSession, folder: str) -> DataFrame:
     return _export(spark, folder, "json")
 
 
+def run_export_queue(spark: SparkSession, folder: str, requests: DataFrame) -> DataFrame:
+    """Export the messages that each of ``requests`` (kind, value) asks for; returns the outcomes."""
+    t = Tables(spark, folder)
+    queue = ExportQueue(spark, _job_log_copy(spark, t), scratch_path(spark, "exports"), scratch_path(spark, "export_queue"))
+    return queue.run(requests, t.messages, t.accounts, t.directory)
+
+
 def enrichment_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How the names of a default export were resolved."""
     t = Tables(spark, folder)
@@ -213,5 +221,16 @@ def suppress_open(spark: SparkSession, folder: str, as_of: int = SUPPRESSION_AS_
 def retention_report(spark: SparkSession, folder: str, as_of: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Row counts and rows past retention of every table with a policy."""
     t = Tables(spark, folder)
-    tables = {name: t.raw(name) for name in TIME_COLUMNS}
-    return _retention(t.policies, tables, as_of)
+    tables = {name: t.raw(name) for name in retention.TIME_COLUMNS}
+    return retention.retention_report(t.policies, tables, as_of)
+
+
+#: As-of time of the retention job: two months after the logs end.
+RETENTION_AS_OF_MS = ms("2025-07-01T00:00:00Z")
+
+
+def enforce_retention(spark: SparkSession, folder: str, as_of: int = RETENTION_AS_OF_MS, target: "str | None" = None) -> DataFrame:
+    """Copy each log with a policy to ``target`` (by default a fresh folder) without the rows past retention."""
+    t = Tables(spark, folder)
+    tables = {name: spark.read.parquet(t.path(name)) for name in retention.policy_days(t.policies)}
+    return retention.enforce_retention(t.policies, tables, target or scratch_path(spark, "retained"), as_of)

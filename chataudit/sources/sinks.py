@@ -92,13 +92,16 @@ EXPORT_COLUMNS = ["message_id", "topic_id", "user_id", "user_name", "timestamp",
 EXPORT_JSON_KEYS = ["messageId", "topicId", "userId", "userName", "timestamp", "content", "isDeleted"]
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: "str | None" = None) -> None:
     """Ordered CSV part files with a header; NULL is an empty field.
 
+    With ``partition_by``, each value of that column gets its own folder of files.
+
     Fields with a comma, quote, CR or LF are quoted with inner quotes
     doubled; nothing is trimmed, so leading spaces and tabs survive.
     """
-    (rows.select(*EXPORT_COLUMNS).write.mode("errorifexists")
+    folders = [partition_by] if partition_by else []
+    (rows.select(*folders, *EXPORT_COLUMNS).write.mode("errorifexists").partitionBy(*folders)
      .option("header", True)
      .option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')

@@ -9,11 +9,11 @@ import pytest
 
 from builders import AS_OF, account, message, subscription, table
 from chataudit.operators import periods
-from chataudit.plans import analytics, history
+from chataudit.plans import analytics, history, reports
 from chataudit.plans.history_sql import HISTORY_SQL
 
 JOBS = {"message_audience": history.message_audience, "role_history": history.role_history,
-        "daily_summaries": analytics.daily_summaries}
+        "daily_summaries": analytics.daily_summaries, "enforce_retention": reports.enforce_retention}
 
 
 def plain(rows) -> list:
@@ -62,6 +62,19 @@ def test_role_periods(spark):
         ("usr3", "role:admin", AS_OF + 5000, None)])
 
 
+def test_copies_past_retention_lose_nothing_more(spark, data_root, scratch):
+    """Kept rows, repeated ones included, are those of the log; the copies can be used like the logs."""
+    folder, copy = os.path.join(data_root, "sf0.01"), os.path.join(scratch, "copy")
+    first = {(r.table_name, r.month): (r.kept_rows, r.removed_rows) for r in reports.enforce_retention(spark, folder, target=copy).collect()}
+    assert any(removed for _, removed in first.values()) and any(kept for kept, _ in first.values())
+    spark.read.parquet(os.path.join(folder, "retention_policies.parquet")).write.parquet(os.path.join(copy, "retention_policies.parquet"))
+    again = {(r.table_name, r.month): (r.kept_rows, r.removed_rows) for r in reports.enforce_retention(spark, copy).collect()}
+    assert again == {key: (kept, 0) for key, (kept, _) in first.items() if kept}
+    for name in {name for name, _ in first}:
+        log, left = (spark.read.parquet(os.path.join(f, name + ".parquet")) for f in (folder, copy))
+        assert left.schema == log.schema and left.select(left.columns[0]).exceptAll(log.select(log.columns[0])).count() == 0
+
+
 def test_analytics_read_a_store_alone(spark, sf001):
     """Every analysis gives the same from stored rollups, and no answer reads the request log."""
     store = analytics.store_rollups(spark, sf001)
