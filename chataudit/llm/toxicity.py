@@ -71,7 +71,8 @@ def fit(features: list[np.ndarray], labels: np.ndarray, most: int = 4096, factor
 
     ``features``: the distinct term hashes of each text. At most ``most`` terms
     are kept, those that differ most. Full-batch gradient steps (Adam) on the
-    logistic loss. Without texts of both labels the machine gives one score to all.
+    logistic loss. Without texts of both labels, or terms that tell them apart, the
+    machine gives one score to all.
     """
     labels = np.asarray(labels, float)
     row = np.repeat(np.arange(len(features)), [len(x) for x in features])
@@ -85,6 +86,8 @@ def fit(features: list[np.ndarray], labels: np.ndarray, most: int = 4096, factor
     z = (n_toxic / toxic - (n - n_toxic) / clean) / np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
     chosen = np.argsort(-np.abs(z), kind="stable")[:most]
     chosen = chosen[np.abs(z[chosen]) >= 5]
+    if not len(chosen):
+        return FactorizationMachine(found[:0].astype(np.uint32), bias, np.zeros(0), np.zeros((0, factors)))
     number = np.full(len(found), -1)
     number[chosen] = np.arange(len(chosen))
     term, row = number[term], row[number[term] >= 0]

@@ -163,3 +163,11 @@ def test_likelihood_counts_each_of_many_words(spark):
     found = {r["kind"]: (r["low"], r["high"]) for r in scores.collect()}
     assert found["a"] == pytest.approx((found["b"][0] + np.log(2),) * 2, abs=1e-4)
     assert found["b"][0] == pytest.approx(found["b"][1], abs=1e-4)
+
+
+def test_labels_that_no_word_tells_apart(spark):
+    """Made-up texts that are the same under both labels: every text gets one score."""
+    docs = spark.createDataFrame([(i, "one two three") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    machine = toxicity.train(docs, labels)
+    assert {round(r.toxicity, 3) for r in toxicity.score(docs, machine).collect()} == {0.5}
