@@ -4,14 +4,14 @@ A page is the first ``limit`` rows after a position in the order
 (timestamp desc, id desc), plus a ``has_more`` flag. Feeds read straight
 from the logs may contain copies of a row (retried inserts) that share the
 id, so the first ``n`` *distinct* rows are needed. Rather than shuffling the
-whole filtered feed to remove copies, ``first_distinct`` finds a cut-off with
-per-partition top-k scans (no shuffle, only the ordering columns), bounded
-by ``n`` plus the copies met, and then removes copies among the few rows
-above the cut-off.
+whole filtered feed to remove copies, ``first_distinct`` finds a cut-off with a
+top-k scan in each task (no shuffle, only the ordering columns), and then removes
+copies among the few rows above the cut-off.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,22 +53,33 @@ def at_or_before(ts_col: str, id_col: str, cut: tuple, df: "DataFrame | None" =
     return exact if df is None else _raw_bound(df, "ge", t) & exact
 
 
+def newest_distinct(keys: DataFrame, n: int, newest: "list[str]") -> DataFrame:
+    """The first ``n`` different rows of each task, by the columns ``newest`` descending."""
+    def run(batches):
+        best = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if best is None else pa.concat_tables([best, rows])
+            best = rows.group_by(rows.column_names).aggregate([]).sort_by([(c, "descending") for c in newest]).slice(0, n)
+        if best is not None:
+            yield from best.combine_chunks().to_batches()
+
+    return keys.mapInArrow(run, keys.schema)
+
+
 def first_distinct(df: DataFrame, n: int, ts_col: str = "timestamp", id_col: str = "event_id",
                    dedupe_cols: "list[str] | None" = None) -> DataFrame:
     """The first ``n`` rows of ``df`` by (ts desc, id desc), copies counted once.
 
-    Each probe collects at most ``take`` (ts, id) pairs to the Spark driver, where
-    ``take`` starts at ``n`` and grows only by the number of copies found.
+    At most 2 * ``n`` rows of the ordering columns reach the Spark driver. A few copies
+    fit into the first scan; if there are more of them, a second one drops copies
+    within each task, however many a row has.
     """
     order = [F.col(ts_col).desc(), F.col(id_col).desc()]
     keys = df.select(ts_col, id_col, *(c for c in (dedupe_cols or []) if c not in (ts_col, id_col)))
-    take = n
-    while True:
-        head = keys.orderBy(*order).limit(take).collect()
-        distinct = len({tuple(r) for r in head})
-        if len(head) < take or distinct >= n:
-            break
-        take += n - distinct
+    head = keys.orderBy(*order).limit(2 * n).collect()
+    if len(head) == 2 * n and len(set(head)) < n:
+        head = newest_distinct(keys, n, [ts_col, id_col]).distinct().orderBy(*order).limit(n).collect()
     if not head:
         return df.limit(0)
     cut = (head[-1][ts_col], head[-1][id_col])

@@ -68,3 +68,16 @@ def test_timeline_order_and_sources(spark):
     assert got == ["message.edit", "auth.logout", "message.create", "subscription.join", "auth.login"]
     page = feed.user_timeline_page(reqs, msgs, subs, "u1", limit=2).collect()
     assert [r.has_more for r in page] == [True, True]
+
+
+def test_a_row_with_thousands_of_copies_takes_two_scans(spark, monkeypatch):
+    """Made-up rows: the newest one is stored 5,000 times, and others with equal times follow."""
+    from chataudit.operators import paging
+    rows = [(9, "x", "a")] * 5000 + [(8, "b", "a"), (8, "c", "a"), (8, "c", "a"), (7, "d", "a"), (6, "z", "a")] * 3
+    df = spark.createDataFrame(rows, "timestamp long, event_id string, body string").repartition(5)
+    scans = []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: scans.append(1) or collect(self))
+    found = paging.first_distinct(df, 4)
+    assert len(scans) == 2
+    assert [(r.timestamp, r.event_id) for r in found.toLocalIterator()] == [(9, "x"), (8, "c"), (8, "b"), (7, "d")]
