@@ -30,7 +30,7 @@ from chataudit.llm.word_windows import FmIndex
 LONGEST = 5
 
 #: Bytes of text that are indexed together.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 3_000_000
 
 #: Bits of the bitmap of frequent words, pairs and triples, as a power of two.
 MARK_BITS = 27
@@ -104,7 +104,8 @@ def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """How often each word, pair and triple occurs in a shard, by hash."""
     for s in shards(batches):
         keys, counts = np.unique(np.concatenate([s.keys, *(keys[whole] for keys, whole in map(s.runs, (2, 3)))]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
+        # Small batches, which the JVM holds outside its heap.
+        yield from pa.table({"key": keys.view(np.int64), "count": counts}).to_batches(1 << 16)
 
 
 def frequent_marks(texts: DataFrame, least: int) -> np.ndarray:
