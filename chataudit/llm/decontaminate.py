@@ -17,6 +17,7 @@ training texts are read once for each block and aren't shuffled.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -154,6 +155,36 @@ class ItemIndex:
         return [(r, int(self.ids[i]), *found) for (r, i), found in best.items()]
 
 
+def indexes(items: DataFrame, item_key: str = "item_id", item_text: str = "text", threshold: float = 0.7) -> Iterator[ItemIndex]:
+    """Indexes of all test items, ITEMS at a time."""
+    ids, parts = [], []
+    for row in items.select(F.col(item_key).cast("long"), F.col(item_text)).dropna().toLocalIterator():
+        ids.append(row[0])
+        parts.append(row[1])
+        if len(ids) == ITEMS:
+            yield ItemIndex(ids, parts, threshold)
+            ids, parts = [], []
+    yield ItemIndex(ids, parts, threshold)
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", threshold: float = 0.7, overlap: float = 0.6) -> DataFrame:
+    """The rows of ``docs`` with no test item in their text, found like ``leaks``.
+
+    Rows are dropped where their texts are read, so no text is shuffled, and
+    repeated or missing ids don't matter. Null and empty texts stay.
+    """
+    number = docs.columns.index(text)
+    for index in indexes(items, threshold=threshold):
+        def run(batches, shared=docs.sparkSession.sparkContext.broadcast(index)):
+            for part in slices(batches, text):
+                clean = np.ones(part.num_rows, bool)
+                clean[[found[0] for found in shared.value.matches(part.column(number), overlap)]] = False
+                yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs
+
+
 def leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
           item_text: str = "text", threshold: float = 0.7, overlap: float = 0.6) -> DataFrame:
     """One row for each text and test item in it: ``key``, ``item_id`` and how well they match.
@@ -180,14 +211,4 @@ def leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "t
 
         return texts.mapInArrow(run, schema)
 
-    def blocks():
-        ids, parts = [], []
-        for row in items.select(F.col(item_key).cast("long"), F.col(item_text)).dropna().toLocalIterator():
-            ids.append(row[0])
-            parts.append(row[1])
-            if len(ids) == ITEMS:
-                yield ItemIndex(ids, parts, threshold)
-                ids, parts = [], []
-        yield ItemIndex(ids, parts, threshold)
-
-    return reduce(DataFrame.unionAll, map(search, blocks()))
+    return reduce(DataFrame.unionAll, map(search, indexes(items, item_key, item_text, threshold)))
