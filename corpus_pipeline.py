@@ -34,14 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     groups = materialize(jaccard.near_duplicates(numbered, key="_row").join(numbered.select("_row", "doc_id"), "_row"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = groups.groupBy("component_id").agg(first.alias("_row"))
-    others = groups.select("_row").join(kept, "_row", "left_anti")
+    # Written first, so that Spark knows its size and shuffles no texts for a short list.
+    others = materialize(groups.select("_row").join(kept, "_row", "left_anti"), "copies")
     return numbered.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the table ``benchmark``."""
-    leaks = decontaminate.leaks(docs, queries.read(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no item of the table ``benchmark``; repeated and missing ids don't matter."""
+    return decontaminate.drop_leaks(docs, queries.read(spark, folder, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
