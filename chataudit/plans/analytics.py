@@ -123,12 +123,13 @@ def activity_by_hour(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FR
 
 def analytics_summary(spark: SparkSession, folder: str, from_ts: int = DEFAULT_FROM_MS,
                       to_ts: int = DEFAULT_TO_MS, store: "str | None" = None) -> DataFrame:
-    """The summary: totals per label, top 20 users and requests per hour of day, from stored rollups."""
-    if store is None:
-        # All three parts read the log, so one pass over its days is stored for them.
-        store = scratch_path(spark, "rollups")
-        ru.store_rollups(ru.requests_on_days(Tables(spark, folder).requests, from_ts, to_ts), store)
-    return ru.analytics_summary(*[ru.stored_rollup(spark, store, name) for name in BUILDERS], from_ts, to_ts)
+    """The summary: totals per label, top 20 users and requests per hour of day."""
+    if store is not None:
+        rollups = [ru.stored_rollup(spark, store, name) for name in BUILDERS]
+    else:
+        req = ru.distinct_requests(ru.requests_on_days(Tables(spark, folder).requests, from_ts, to_ts))
+        rollups = [build(req, deduped=True) for build in BUILDERS.values()]
+    return ru.analytics_summary(*rollups, from_ts, to_ts)
 
 
 def timeseries_hourly(spark: SparkSession, folder: str, metric: str = "auth.login", from_ts: int = DEFAULT_FROM_MS,
