@@ -68,18 +68,23 @@ def repeat_starts(windows: Column, words: Column) -> Column:
     """Where the windows begin that occur twice or more, in order.
 
     ``windows`` is sorted and has the hash of each window above PLACE_BITS bits
-    that tell where it begins, so repeats lie next to each other.
+    that tell where it begins, so repeats lie next to each other. If different
+    windows share such a hash, which is rare, they are sorted by their words.
     """
     place = lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
-
-    def same(x: Column, other: Column) -> Column:
-        equal = F.shiftright(x.bitwiseXOR(other), PLACE_BITS) == 0
-        for i in range(3):
-            equal &= F.get(words, place(x) + i) == F.get(words, place(other) + i)
-        return F.coalesce(equal, F.lit(False))
-
-    found = F.filter(windows, lambda x, i: same(x, F.get(windows, i + 1)) | same(x, F.get(windows, i - 1)))
-    return F.sort_array(F.transform(found, place))
+    same_hash = lambda x, other: F.coalesce(F.shiftright(x.bitwiseXOR(other), PLACE_BITS) == 0, F.lit(False))
+    same_words = lambda x, other: F.coalesce(reduce(Column.__and__, [
+        F.get(words, place(x) + i) == F.get(words, place(other) + i) for i in range(3)]), F.lit(False))
+    same_fields = lambda x, other: F.coalesce(reduce(Column.__and__, [x[c] == other[c] for c in "abc"]), F.lit(False))
+
+    def next_to(items: Column, same: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(items, lambda x, i: same(x, F.get(items, i + 1)) | same(x, F.get(items, i - 1)))
+
+    by_words = F.sort_array(F.transform(windows, lambda x: F.struct(
+        *[F.get(words, place(x) + i).alias(c) for i, c in enumerate("abc")], place(x).alias("place"))))
+    clash = F.size(F.filter(windows, lambda x, i: same_hash(x, F.get(windows, i + 1)) & ~same_words(x, F.get(windows, i + 1)))) > 0
+    return F.sort_array(F.when(clash, bind(by_words, lambda w: F.transform(next_to(w, same_fields), lambda x: x["place"])))
+                        .otherwise(F.transform(next_to(windows, same_hash), place)))
 
 
 def covered_words(starts: Column) -> Column:

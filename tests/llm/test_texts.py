@@ -46,6 +46,15 @@ def test_quality_counts_and_verdicts(spark, docs, data_root):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_windows_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    """Made-up texts of few words, with hashes cut to four bits."""
+    monkeypatch.setattr(quality, "PLACE_BITS", 60)
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choice("abcdefgh"[:rng.randint(2, 8)]) for _ in range(rng.randint(0, 90)))) for i in range(150)]
+    for r in quality.counters(brute.frame(spark, rows)).collect():
+        assert r["n_repeat_words"] == brute.counters(r["text"])[4]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
