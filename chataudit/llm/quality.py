@@ -4,10 +4,11 @@ Counters of every text feed a set of rules. Each rule votes good (1) or bad (0),
 or abstains (null). How often each pattern of votes occurs is counted over the
 whole table; expectation-maximisation on those counts estimates how often each
 rule votes on good and on bad texts, which is how far its votes can be trusted. The posterior probability of a
-good text replaces a demand that all rules pass.
+good text replaces a demand that all rules pass: one bad vote of a rule that is
+often wrong doesn't reject a text.
 
 All work on rows runs as DataFrame expressions. The driver gets the number of
-texts for each combination of voting rules, at most 2 ** rules numbers.
+texts for each combination of votes, at most 3 ** rules numbers.
 """
 
 from __future__ import annotations
@@ -27,10 +28,12 @@ SYMBOLS = "#*$%&|<>"
 #: Bits of the number that holds a window's place; the other bits hold its hash.
 PLACE_BITS = 26
 
-#: Before any count is seen: the share of good texts, and how often each rule votes on good and on bad ones.
+#: Before any text is seen: the share of good texts, and how often a rule votes bad, abstains and votes good on good and on bad texts.
 PRIOR = 0.8
-VOTING = {"symbols": (0.01, 0.25), "repeated_words": (0.01, 0.25), "repeated_lines": (0.01, 0.25),
-          "word_length": (0.01, 0.05), "plain_prose": (0.9, 0.1)}
+ON_GOOD, ON_BAD = (0.05, 0.15, 0.8), (0.4, 0.3, 0.3)
+
+#: The columns that ``judge`` adds to those it keeps.
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def counters(df: DataFrame, text: str = "text") -> DataFrame:
@@ -94,66 +97,78 @@ def covered_words(starts: Column) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """The vote of each rule on the counts of one text: 1 for good, 0 for bad, null if it abstains."""
+    """The vote of each rule on the counts of one text: 1 for good, 0 for bad, null if it abstains.
+
+    Symbols and repeated words have a strict and a lenient rule each, so heavy faults
+    get two bad votes and slight ones get one. On a text without words just ``length`` votes.
+    """
     n = F.col("n_words")
-    bad = {
-        "symbols": F.col("n_symbols") > 0.05 * n,
-        "repeated_words": F.col("n_repeat_words") > 0.3 * n,
-        "repeated_lines": F.col("n_dup_lines") >= 2,
-        "word_length": ~F.try_divide("word_chars", "n_words").between(2.5, 12),
+    mean = F.try_divide("word_chars", "n_words")
+    vote = lambda value, good, bad: F.when(value > bad, 0).when(value <= good, 1)
+    votes = {
+        "symbols": vote(F.col("n_symbols"), 0.005 * n, 0.05 * n),
+        "many_symbols": vote(F.col("n_symbols"), 0.05 * n, 0.2 * n),
+        "repeated_words": vote(F.col("n_repeat_words"), 0.1 * n, 0.3 * n),
+        "many_repeated_words": vote(F.col("n_repeat_words"), 0.3 * n, 0.5 * n),
+        "repeated_lines": vote(F.col("n_dup_lines"), F.lit(0), F.lit(1)),
+        "word_length": F.when(~mean.between(3.5, 7), 0).when(mean.between(4, 6), 1),
     }
-    plain = (n >= 50) & ~reduce(Column.__or__, bad.values())
-    return {name: F.when(condition, 0) for name, condition in bad.items()} | {"plain_prose": F.when(plain, 1)}
+    return {name: F.when(n > 0, vote) for name, vote in votes.items()} | {"length": F.when(n < 20, 0).when(n >= 50, 1)}
 
 
-def posterior(prior: float, voting: "dict[str, tuple[float, float]]") -> Column:
-    """The probability that a text is good, given which rules voted.
+def posterior(prior: float, voting: "dict[str, tuple]") -> Column:
+    """The probability that a text is good, given the votes on it.
 
-    ``voting``: by rule, how often it votes on good and on bad texts.
+    ``voting``: by rule, its shares of bad votes, abstentions and good votes, on good and on bad texts.
     """
     odds = F.lit(math.log(prior / (1 - prior)))
-    for name, (good, bad) in voting.items():
-        odds += F.when(F.col(name).isNotNull(), math.log(good / bad)).otherwise(math.log((1 - good) / (1 - bad)))
+    for name, shares in voting.items():
+        bad, none, good = (F.lit(math.log(on_good / on_bad)) for on_good, on_bad in zip(*shares))
+        odds += F.when(F.col(name) == 0, bad).when(F.col(name) == 1, good).otherwise(none)
     return 1 / (1 + F.exp(-odds))
 
 
-def learn(patterns: "dict[tuple[bool, ...], int]", rounds: int = 20) -> "tuple[float, dict[str, tuple[float, float]]]":
-    """The share of good texts, and how often each rule votes on good and on bad ones.
+def learn(patterns: "dict[tuple[int | None, ...], int]", names: "list[str]", rounds: int = 50) -> "tuple[float, dict[str, tuple]]":
+    """The share of good texts, and how often each rule votes bad, abstains and votes good on good and on bad ones.
 
     Expectation-maximisation. ``patterns``: how many texts there are for each
-    combination of voting rules, in the order of VOTING. Pseudo-counts of a
-    thousandth of the table hold the start, so a rule that never votes says nothing.
+    combination of votes, in the order of ``names``. All rules start equal.
+    Pseudo-counts of a thousandth of the table hold the start, so a rule that
+    never votes says nothing.
     """
-    prior, voting = PRIOR, dict(VOTING)
+    order = (0, None, 1)
+    prior, voting = PRIOR, {name: (ON_GOOD, ON_BAD) for name in names}
     total = sum(patterns.values())
     held = total / 1000
     for _ in range(rounds if total else 0):
         good = {}
         for votes, n in patterns.items():
             odds = prior / (1 - prior)
-            for voted, (on_good, on_bad) in zip(votes, voting.values()):
-                odds *= on_good / on_bad if voted else (1 - on_good) / (1 - on_bad)
+            for vote, (on_good, on_bad) in zip(votes, voting.values()):
+                odds *= on_good[order.index(vote)] / on_bad[order.index(vote)]
             good[votes] = n * odds / (1 + odds)
         all_good = sum(good.values())
         prior = (all_good + PRIOR * held) / (total + held)
-        for i, (name, start) in enumerate(VOTING.items()):
-            on_good = sum(g for votes, g in good.items() if votes[i])
-            on_all = sum(n for votes, n in patterns.items() if votes[i])
-            voting[name] = ((on_good + start[0] * held) / (all_good + held),
-                            (on_all - on_good + start[1] * held) / (total - all_good + held))
+        for i, name in enumerate(names):
+            on_good = [sum(g for votes, g in good.items() if votes[i] == vote) for vote in order]
+            on_all = [sum(n for votes, n in patterns.items() if votes[i] == vote) for vote in order]
+            voting[name] = (tuple((g + start * held) / (all_good + held) for g, start in zip(on_good, ON_GOOD)),
+                            tuple((n - g + start * held) / (total - all_good + held) for n, g, start in zip(on_all, on_good, ON_BAD)))
     return prior, voting
 
 
 def judge(df: DataFrame, text: str = "text", keep: "list[str] | None" = None) -> DataFrame:
-    """The columns ``keep`` of ``df`` (default: all) with the counts, the votes and ``quality``.
+    """The columns ``keep`` of ``df`` (default: all) with COUNTS, the votes and ``quality``.
 
     ``quality`` is the posterior probability that the text is good. Rows aren't
     dropped; null and empty texts get the verdict of a text without words.
+    Columns of ``df`` that have the name of an added one are replaced.
     """
-    kept = df.columns if keep is None else keep
     votes = rules()
-    counted = materialize(counters(df, text).select(
-        *kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"), "quality-counts").withColumns(votes)
-    # At most 2 ** rules rows reach the driver, whatever the input.
-    patterns = counted.groupBy(*[F.col(name).isNotNull().alias(name) for name in VOTING]).count().collect()
-    return counted.withColumn("quality", posterior(*learn({tuple(row)[:-1]: row["count"] for row in patterns})))
+    added = {*COUNTS, *votes, "quality"}
+    kept = [F.col(f"`{c}`") for c in (df.columns if keep is None else keep) if c.lower() not in added]
+    whole = df.select(F.struct(*kept).alias("kept"), F.col(text).alias("text")) if kept else df.select(F.col(text).alias("text"))
+    counted = materialize(counters(whole).select(*(["kept.*"] if kept else []), *COUNTS), "quality-counts").withColumns(votes)
+    # At most 3 ** rules rows reach the driver, whatever the input.
+    patterns = counted.groupBy(*votes).count().collect()
+    return counted.withColumn("quality", posterior(*learn({tuple(row)[:-1]: row["count"] for row in patterns}, list(votes))))

@@ -44,6 +44,20 @@ def test_quality_counts_and_verdicts(spark, docs, data_root):
     long = quality.judge(docs, keep=["doc_id"]).where("n_words >= 50").join(labels, "doc_id")
     assert long.where("(quality >= 0.5) = (label = 1)").count() >= 0.95 * long.count()
     assert quality.judge(docs.limit(0)).count() == 0
+    clashing = docs.limit(5).select("text", F.lit("x").alias("n_words"), F.lit(1).alias("_words"), F.lit("y").alias("kept"), F.lit(2).alias("Quality"))
+    assert {"text", "_words", "kept", "n_words", "quality"} <= set(quality.judge(clashing).columns)
+    assert all(r["n_words"] == len(r["text"].split()) and r["kept"] == "y" for r in quality.judge(clashing).collect())
+
+
+def test_quality_forgives_a_vote_that_is_often_wrong(spark):
+    """Made-up texts: verses repeat two lines and are fine otherwise; junk is full of signs and of repeated words."""
+    words = lambda i, n: " ".join(f"w{(i * 31 + k * 7) % 997:03}a" for k in range(n))
+    prose = [(i, words(i, 60)) for i in range(300)]
+    verses = [(i, f"one line\n{words(i, 60)}\none line\none line") for i in range(300, 340)]
+    junk = [(i, "# $ % & " * 30) for i in range(340, 400)]
+    judged = quality.judge(brute.frame(spark, prose + verses + junk)).collect()
+    assert all((r["quality"] >= 0.5) == (r["doc_id"] < 340) for r in judged)
+    assert all(r["repeated_lines"] == 0 for r in judged if 300 <= r["doc_id"] < 340)
 
 
 def test_windows_with_equal_hashes_are_told_apart(spark, monkeypatch):
