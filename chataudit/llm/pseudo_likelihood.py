@@ -37,7 +37,7 @@ VECTOR, HIDDEN = 8, 32
 APART = 16
 
 #: Words computed together.
-STEP = 1 << 15
+STEP = 1 << 13
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,31 +112,45 @@ class WindowNetwork:
         cut = np.cumsum([a * b for a, b in self.SHAPES])[:-1]
         self.vectors, self.inner, self.outer, self.bias = (x.reshape(s) for x, s in zip(np.split(self.weights, cut), self.SHAPES))
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of each place, its hidden layer, and its classes' scores, of which the best is 0."""
         x = self.vectors[around].reshape(len(around), -1)
         h = np.tanh(x @ self.inner)
         z = h @ self.outer + self.bias
         z -= z.max(axis=1, keepdims=True)
-        return x, h, z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        return x, h, z
+
+    def log_probabilities(self, around: np.ndarray) -> np.ndarray:
+        z = self.hidden(around)[2]
+        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
     def log_probability(self, around: np.ndarray, cls: np.ndarray) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.float32), *(
-            self.forward(around[i:i + STEP])[2][np.arange(len(cls[i:i + STEP])), cls[i:i + STEP]] for i in range(0, len(cls), STEP))])
+            self.log_probabilities(around[i:i + STEP])[np.arange(len(cls[i:i + STEP])), cls[i:i + STEP]] for i in range(0, len(cls), STEP))])
 
     def train(self, around: np.ndarray, cls: np.ndarray, squares: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
-        """Steps down the slope of the loss, scaled by the slopes so far (``squares``)."""
+        """Steps down the slope of the loss, scaled by the slopes so far (``squares``).
+
+        A step touches only the vectors of the words around its places.
+        """
+        n = self.vectors.size
+        vector_squares, other_squares, others = squares[:n].reshape(-1, VECTOR), squares[n:], self.weights[n:]
         for i in range(0, len(cls), batch):
             a, c = around[i:i + batch], cls[i:i + batch]
-            x, h, z = self.forward(a)
-            d = np.exp(z)
-            d[np.arange(len(c)), c] -= 1
-            d /= len(c)
+            x, h, d = self.hidden(a)
+            np.exp(d, out=d)
+            d /= d.sum(axis=1, keepdims=True) * len(c)
+            d[np.arange(len(c)), c] -= 1 / len(c)
             dh = (d @ self.outer.T) * (1 - h ** 2)
-            vectors = np.zeros_like(self.vectors)
-            np.add.at(vectors, a.ravel(), (dh @ self.inner.T).reshape(-1, VECTOR))
-            slope = np.concatenate([vectors.ravel(), (x.T @ dh).ravel(), (h.T @ d).ravel(), d.sum(axis=0)])
-            squares += slope ** 2
-            self.weights -= rate * slope / np.sqrt(squares + 1e-8)
+            each, order = (dh @ self.inner.T).reshape(-1, VECTOR), np.argsort(a, axis=None)
+            word = a.ravel()[order]
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            used, slope = word[first], np.add.reduceat(each[order], first)
+            rest = np.concatenate([(x.T @ dh).ravel(), (h.T @ d).ravel(), d.sum(axis=0)])
+            vector_squares[used] += slope ** 2
+            self.vectors[used] -= rate * slope / np.sqrt(vector_squares[used] + 1e-8)
+            other_squares += rest ** 2
+            others -= rate * rest / np.sqrt(other_squares + 1e-8)
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> WindowNetwork:
