@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chataudit.config import DEFAULT_GRID, DEFAULT_RULES
 from chataudit.operators import detectors as dt
-from chataudit.operators import backtest
+from chataudit.operators import attacks, backtest
 from chataudit.operators.detection import run_detection as _run
 from chataudit.operators.incident_cycle import IncidentCycle
 from chataudit.plans.tables import Tables
@@ -119,3 +119,8 @@ def detection_run_report(spark: SparkSession, folder: str, jobs=RULE_JOBS) -> Da
 
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         return reduce(DataFrame.unionByName, pool.map(report, jobs))
+
+
+def attack_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each account hit by a password attack: a later login from a new address, and what was done from there."""
+    return attacks.attack_outcomes(Tables(spark, folder).requests, DEFAULT_GRID, DEFAULT_RULES)

@@ -98,6 +98,23 @@ WHERE c.current_hour_count / med.median_hourly >= 10.0
 """
 
 #: SQL per detection query name.
+ATTACK_OUTCOMES_SQL = f"""
+WITH spraying AS ({PASSWORD_SPRAYING_SQL}), stuffing AS ({CREDENTIAL_STUFFING_SQL}), {FAILED_LOGINS_CTE},
+a AS (SELECT * FROM f WHERE addr <> '' AND (
+    EXISTS (SELECT 1 FROM spraying d WHERE d.user_id = f.addr AND f.t BETWEEN d.as_of - 300000 AND d.as_of)
+    OR EXISTS (SELECT 1 FROM stuffing d WHERE d.user_id = f.u AND f.t BETWEEN d.as_of - 300000 AND d.as_of))),
+users AS (SELECT u, count(*) AS attempts, min(t) AS since FROM a GROUP BY 1),
+r AS (SELECT DISTINCT log_id, sess_user_id AS u, sess_remote_addr AS addr, epoch_ms(log_timestamp) AS t,
+        msg_type = 'LOGIN' AND coalesce(sess_auth_level, '') NOT IN ('0', '') AS login FROM client_req_log),
+new AS (SELECT r.u, r.t, r.addr FROM r JOIN users USING (u) WHERE login AND addr <> '' AND r.t >= since
+        AND NOT EXISTS (SELECT 1 FROM r b WHERE b.login AND b.u = r.u AND b.addr = r.addr AND b.t < since)
+        QUALIFY row_number() OVER (PARTITION BY r.u ORDER BY r.t, r.addr) = 1)
+SELECT users.u AS user_id, attempts, since AS first_attempt_at, new.t AS suspect_at, new.addr AS suspect_address,
+  CASE WHEN new.t IS NOT NULL THEN EXISTS (SELECT 1 FROM a WHERE a.u = users.u AND a.addr = new.addr) END AS from_attacker,
+  (SELECT count(*) FROM r WHERE r.u = users.u AND r.addr = new.addr AND r.t >= new.t) AS requests_after
+FROM users LEFT JOIN new ON new.u = users.u
+"""
+
 DETECTION_SQL = {
     "detect_password_spraying": PASSWORD_SPRAYING_SQL,
     "detect_credential_stuffing": CREDENTIAL_STUFFING_SQL,

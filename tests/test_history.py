@@ -8,11 +8,13 @@ import duckdb
 import pytest
 
 from builders import AS_OF, account, message, subscription, table
-from chataudit.operators import periods
-from chataudit.plans import analytics, history, reports
+from chataudit.operators import periods, threads
+from chataudit.plans import analytics, detection, history, reports
 from chataudit.plans.history_sql import HISTORY_SQL
 
 JOBS = {"message_audience": history.message_audience, "role_history": history.role_history,
+        "message_threads": history.message_threads, "missing_messages": history.missing_messages,
+        "attack_outcomes": detection.attack_outcomes,
         "daily_summaries": analytics.daily_summaries, "enforce_retention": reports.enforce_retention}
 
 
@@ -83,3 +85,27 @@ def test_analytics_read_a_store_alone(spark, sf001):
         stored = job(spark, "/no/such/folder", store=store)
         assert all(store in f for f in stored.inputFiles())
         assert plain(stored.collect()) == plain(job(spark, sf001).collect())
+
+
+def test_threads_of_any_length_and_odd_replies(spark):
+    """Answers in a row, an answer to a message that was never logged, and headers that name no earlier message."""
+    def post(seq, reply, t=0.0, action="CREATE"):
+        return {**message(t, action, seq=seq), "msg_head": {} if reply is None else {"reply": reply}}
+
+    rows = [post(i, f":{i - 1}") for i in range(1002, 1400)]
+    rows += [post(5, ":2"), post(9, ":5"), post(12, ":12"), post(13, ":0"), post(14, ":3 "), post(15, "3"), post(16, ":\u0663"),
+             post(17, ":" + "9" * 40), post(18, ":5\n"), post(19, ":005"), post(20, ":5"), post(20, None, 1.0), post(20, ":9", 2.0, "UPDATE")]
+    got = {r.message_id: (r.parent_id, r.root_id, r.depth) for r in threads.message_threads(table(spark, "message_log", rows + rows[:50])).collect()}
+    assert {i: got.pop(i) for i in range(1002, 1400)} == {i: (i - 1, 1001, i - 1001) for i in range(1002, 1400)}
+    assert got == {5: (2, 2, 1), 9: (5, 2, 2), 19: (5, 2, 2)} | {i: (None, i, 0) for i in (*range(12, 19), 20)}
+    assert threads.message_threads(table(spark, "message_log", [])).count() == 0
+
+
+def test_missing_numbers_over_blocks(spark):
+    """Gaps within and across blocks, after the newest logged message, and none before the first one."""
+    messages = table(spark, "message_log", [message(i, "CREATE", seq=i) for i in (3, 4, 9, 31, 31)])
+    reads = table(spark, "subscription_log", [{**subscription(0, "UPDATE"), "read_id": 40}, {**subscription(0, "UPDATE"), "recv_id": 33},
+                                              subscription(0, "CREATE"), {**subscription(0, "UPDATE", topic="grp2"), "read_id": 7}])
+    for block in (4, 100_000):
+        got = sorted((r.first_id, r.last_id, r.messages, r.lost_after, r.lost_before) for r in threads.missing_messages(messages, reads, block).collect())
+        assert got == [(5, 8, 4, AS_OF, AS_OF), (10, 30, 21, AS_OF, AS_OF), (32, 40, 9, AS_OF, None)]
