@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chataudit.llm.text import materialize
+from chataudit.llm.text import materialize, unused_names
 
 #: Boilerplate lines (8 bytes each) up to which their table is sent to every executor.
 BROADCAST_LINES = 1_000_000
@@ -48,9 +48,10 @@ def drop_boilerplate(df: DataFrame, site: str = "source", text: str = "text", ra
     """
     found = materialize(boilerplate_lines(df, site, text, ratio, least), "boilerplate")
     count = found.agg(F.sum(F.size("lines"))).first()[0] or 0
-    found = found.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
+    its_site, its_lines = unused_names(df, "site", "lines")
+    found = found.toDF(its_site, its_lines)
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda x: ~x.rlike(r"\S") | ~F.array_contains("_lines", line_key(x)))
-    cut = F.when(F.col("_lines").isNotNull() & F.exists(kept, lambda x: x.rlike(r"\S")), F.array_join(kept, "\n"))
-    joined = df.join(F.broadcast(found) if count <= BROADCAST_LINES else found, df[site].eqNullSafe(found["_site"]), "left")
+    kept = F.filter(lines, lambda x: ~x.rlike(r"\S") | ~F.array_contains(its_lines, line_key(x)))
+    cut = F.when(F.col(its_lines).isNotNull() & F.exists(kept, lambda x: x.rlike(r"\S")), F.array_join(kept, "\n"))
+    joined = df.join(F.broadcast(found) if count <= BROADCAST_LINES else found, df[site].eqNullSafe(found[its_site]), "left")
     return joined.withColumn(text, F.coalesce(cut, F.col(text))).select(*df.columns)

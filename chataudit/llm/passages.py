@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chataudit.llm.text import (
-    complete_groups, materialize, ranges, repeated, run_hashes, slices, span_hashes, with_text_columns)
+    complete_groups, materialize, ranges, repeated, run_hashes, slices, span_hashes, unused_names, with_text_columns)
 
 #: Low bits that hold a place while anchors are searched; the other bits hold a hash.
 PLACE = np.uint64((1 << 24) - 1)
@@ -241,5 +241,6 @@ def without_repeats(df: DataFrame, key: str, text: str, added: str, start, split
     found = cuts(df.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text")),
                  split, width, k, shard, index, first_stays)
     kept = df.columns if keep is None else keep
-    joined = df.withColumn("_row", row).join(found.select(F.col("row").alias("_row"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends")), "_row", "left")
-    return with_text_columns(joined, text, added, start, kept, also=("_starts", "_ends"))
+    its_row, starts, ends = unused_names(df, "row", "starts", "ends")
+    joined = df.withColumn(its_row, row).join(found.select(F.col("row").alias(its_row), F.col("starts").alias(starts), F.col("ends").alias(ends)), its_row, "left")
+    return with_text_columns(joined, text, added, start, kept, also=(starts, ends))

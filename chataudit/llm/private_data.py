@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -101,6 +102,29 @@ def proposals(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+class Taken:
+    """The places in a text that spans cover, as separate stretches in order."""
+
+    def __init__(self, spans: "list[tuple[int, int, int]]" = ()):
+        self.starts, self.ends = [], []
+        for start, _, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, span: "tuple[int, int, int]") -> bool:
+        at = bisect_right(self.ends, span[0])
+        return at < len(self.ends) and self.starts[at] < span[2]
+
+    def add(self, span: "tuple[int, int, int]") -> None:
+        """``span`` must meet no stretch so far."""
+        at = bisect_right(self.ends, span[0])
+        self.starts.insert(at, span[0])
+        self.ends.insert(at, span[2])
+
+
 def features(text: str, start: int, kind: int, end: int) -> list[float]:
     """Format and context of a span."""
     span = text[start:end]
@@ -136,16 +160,18 @@ class SpanModel:
 
     def select(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
         """Proposals over their kind's threshold that overlap no known span nor a better proposal."""
-        found = [s for s in proposals(text) if not any(s[0] < e and b < s[2] for b, _, e in known)] if self.trees else []
+        places = Taken(known)
+        found = [s for s in proposals(text) if not places.meets(s)] if self.trees else []
         if not found:
             return []
         scores = self.trees.score(np.array([features(text, *s) for s in found], float))
-        taken: list[tuple[int, int, int]] = []
+        chosen = []
         for i in np.argsort(-scores, kind="stable"):
             s = found[i]
-            if scores[i] >= self.thresholds[s[1]] and not any(s[0] < e and b < s[2] for b, _, e in taken):
-                taken.append(s)
-        return taken
+            if scores[i] >= self.thresholds[s[1]] and not places.meets(s):
+                places.add(s)
+                chosen.append(s)
+        return chosen
 
 
 def examples(text: str, choose: random.Random) -> list[list[float]]:
@@ -154,7 +180,8 @@ def examples(text: str, choose: random.Random) -> list[list[float]]:
     Half of the numbers get another number beside them, in their own format or rewritten.
     """
     known = checked_spans(text)
-    rows = [features(text, *s) + [0.0] for s in proposals(text) if not any(s[0] < e and b < s[2] for b, _, e in known)]
+    places = Taken(known)
+    rows = [features(text, *s) + [0.0] for s in proposals(text) if not places.meets(s)]
     for start, kind, end in known:
         span = rewritten(text[start:end], kind, choose)
         beside = choose.choice(["", choose.choice([" 12/25", " 123", f" {span}"])]) if kind else ""
@@ -166,10 +193,14 @@ def examples(text: str, choose: random.Random) -> list[list[float]]:
     return rows
 
 
-def train(df: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 5_000, seed: int = 7) -> SpanModel:
-    """Fit trees on the proposals in at most ``sample`` texts: an equal share (by hash) of those with each kind, and of all."""
+def train(df: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 5_000, seed: int = 7,
+          longest: int = 100_000) -> SpanModel:
+    """Fit trees on the proposals in at most ``sample`` texts: an equal share (by hash) of those with each kind, and of all.
+
+    Texts of ``longest`` characters or more aren't drawn, so that the sample fits into one task.
+    """
     texts = (df.where(F.col(text).rlike("[0-9]|@")).select(F.xxhash64(key, text).alias("_order"), F.col(text).alias("_text"))
-             .where(F.length("_text") < 100_000))
+             .where(F.length("_text") < longest))
 
     def kinds(batches):
         for batch in batches:

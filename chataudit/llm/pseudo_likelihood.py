@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chataudit.llm.text import materialize, slices, span_hashes, utf8, with_text_columns, words
+from chataudit.llm.text import materialize, slices, span_hashes, unused_names, utf8, with_text_columns, words
 
 #: Words, at most, whose counts every task holds.
 FREQUENT = 1 << 18
@@ -205,11 +205,12 @@ def score(df: DataFrame, text: str = "text", keep: "list[str] | None" = None) ->
         return make
 
     per_word = F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))
-    scored = with_text_columns(df, text, "n_words long, log_likelihood double, _rare array<long>", start, keep)
+    its_row, rare_words, own_logs = unused_names(df, "row", "rare", "own")
+    scored = with_text_columns(df, text, f"n_words long, log_likelihood double, {rare_words} array<long>", start, keep)
     if counts.where(F.col("n") < vocabulary.least).isEmpty():
-        return scored.drop("_rare").withColumn("per_word", per_word)
-    scored = materialize(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
-    own = (scored.select("_row", F.explode("_rare").alias("word")).join(counts.where(F.col("n") < vocabulary.least), "word")
-           .groupBy("_row").agg(F.sum(F.log("n")).alias("_own")))
-    return (scored.join(own, "_row", "left").withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce("_own", F.lit(0.0)))
-            .drop("_row", "_rare", "_own").withColumn("per_word", per_word))
+        return scored.drop(rare_words).withColumn("per_word", per_word)
+    scored = materialize(scored.withColumn(its_row, F.monotonically_increasing_id()), "scored")
+    own = (scored.select(its_row, F.explode(rare_words).alias("word")).join(counts.where(F.col("n") < vocabulary.least), "word")
+           .groupBy(its_row).agg(F.sum(F.log("n")).alias(own_logs)))
+    return (scored.join(own, its_row, "left").withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(own_logs, F.lit(0.0)))
+            .drop(its_row, rare_words, own_logs).withColumn("per_word", per_word))

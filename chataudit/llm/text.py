@@ -51,6 +51,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             start = stop
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, made longer than any column name of ``df``, so that no column has them."""
+    return [name + "_" * max(map(len, df.columns), default=0) for name in names]
+
+
 def with_text_columns(df: DataFrame, text: str, added: "StructType | str",
                       start: Callable[[], Callable[..., list]], keep: "list[str] | None" = None,
                       also: "tuple[str, ...]" = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(__file__))
 
 import brute
-from chataudit.llm import boilerplate, bpe, decontaminate, private_data, pseudo_likelihood, quality, toxicity
+from chataudit.llm import boilerplate, bpe, decontaminate, private_data, pseudo_likelihood, quality, substrings, toxicity, word_windows
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -105,6 +105,38 @@ def test_boilerplate_by_site(spark):
     assert found == {i: f"own line {i}" for i in range(20)} | {99: "Menu\nother site", 98: None, 97: "", 96: "Menu"}
 
 
+def test_columns_with_any_name_stay(spark):
+    """Made-up columns named like those that operators use on their way."""
+    names = ["_lines", "_site", "lines", "site", "_starts", "_ends", "_row", "row", "starts", "_rare", "_own", "word"]
+    table = brute.frame(spark).select("doc_id", "text", F.lit("s").alias("source"), *[F.lit(n).alias(n) for n in names])
+    for found in (boilerplate.drop_boilerplate(table), substrings.remove_substrings(table), word_windows.remove_windows(table),
+                  pseudo_likelihood.score(table)):
+        rows = found.collect()
+        assert len(rows) == len(brute.ODD) and all(r[n] == n for r in rows for n in names)
+
+
+def test_many_numbers_in_one_text():
+    """A made-up text of 40,000 phone numbers; the selected spans equal a comparison of all pairs on a short one."""
+    class Trees:
+        def score(self, rows):
+            return (rows[:, 1] * 7 + rows[:, 2] * 3) % 10 / 10
+
+    model = private_data.SpanModel(Trees(), [0.5] * 4)
+    short = "+1 555 123 4567, 555-123-4567 and 10 . 0 . 0 . 1; " * 5
+    for text in (short, short * 4000):
+        known = private_data.checked_spans(text)
+        chosen = sorted(model.select(text, known) + known)
+        assert len(chosen) > len(known) > 0
+    known = private_data.checked_spans(short)
+    meets = lambda s, spans: any(s[0] < e and b < s[2] for b, _, e in spans)
+    free = [s for s in private_data.proposals(short) if not meets(s, known)]
+    scores, expected = Trees().score(np.array([private_data.features(short, *s) for s in free], float)), []
+    for i in np.argsort(-scores, kind="stable"):
+        if scores[i] >= 0.5 and not meets(free[i], expected):
+            expected.append(free[i])
+    assert model.select(short, known) == expected
+
+
 def test_benchmark_items_are_found(spark, docs, data_root):
     items = spark.read.parquet(os.path.join(data_root, "sf0.01", "benchmark.parquet"))
     plain = lambda t: f" {' '.join(re.findall(r'\w+', t.lower()))} "
