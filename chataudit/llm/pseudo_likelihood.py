@@ -113,20 +113,23 @@ class WindowNetwork:
         self.vectors, self.inner, self.outer, self.bias = (x.reshape(s) for x, s in zip(np.split(self.weights, cut), self.SHAPES))
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vectors of each place, its hidden layer, and its classes' scores, of which the best is 0."""
-        x = self.vectors[around].reshape(len(around), -1)
-        h = np.tanh(x @ self.inner)
-        z = h @ self.outer + self.bias
-        z -= z.max(axis=1, keepdims=True)
+        """The vectors of each place, its hidden layer, and a column of its classes' scores, of which the best is 0."""
+        x = self.vectors.take(around.ravel(), axis=0).reshape(len(around), -1)
+        h = x @ self.inner
+        np.tanh(h, out=h)
+        # Places lie side by side, so that sums over classes run along them.
+        z = self.outer.T @ h.T
+        z += self.bias.T
+        z -= z.max(axis=0)
         return x, h, z
 
-    def log_probabilities(self, around: np.ndarray) -> np.ndarray:
-        z = self.hidden(around)[2]
-        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
-
     def log_probability(self, around: np.ndarray, cls: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.zeros(0, np.float32), *(
-            self.log_probabilities(around[i:i + STEP])[np.arange(len(cls[i:i + STEP])), cls[i:i + STEP]] for i in range(0, len(cls), STEP))])
+        each = [np.zeros(0, np.float32)]
+        for i in range(0, len(cls), STEP):
+            z, c = self.hidden(around[i:i + STEP])[2], cls[i:i + STEP]
+            own = z[c, np.arange(len(c))]
+            each.append(own - np.log(np.exp(z, out=z).sum(axis=0)))
+        return np.concatenate(each)
 
     def train(self, around: np.ndarray, cls: np.ndarray, squares: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
         """Steps down the slope of the loss, scaled by the slopes so far (``squares``).
@@ -135,21 +138,27 @@ class WindowNetwork:
         """
         n = self.vectors.size
         vector_squares, other_squares, others = squares[:n].reshape(-1, VECTOR), squares[n:], self.weights[n:]
+        cell = np.zeros(CONTEXT, np.int64)
         for i in range(0, len(cls), batch):
             a, c = around[i:i + batch], cls[i:i + batch]
             x, h, d = self.hidden(a)
             np.exp(d, out=d)
-            d /= d.sum(axis=1, keepdims=True) * len(c)
-            d[np.arange(len(c)), c] -= 1 / len(c)
-            dh = (d @ self.outer.T) * (1 - h ** 2)
-            each, order = (dh @ self.inner.T).reshape(-1, VECTOR), np.argsort(a, axis=None)
-            word = a.ravel()[order]
-            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            used, slope = word[first], np.add.reduceat(each[order], first)
-            rest = np.concatenate([(x.T @ dh).ravel(), (h.T @ d).ravel(), d.sum(axis=0)])
-            vector_squares[used] += slope ** 2
-            self.vectors[used] -= rate * slope / np.sqrt(vector_squares[used] + 1e-8)
-            other_squares += rest ** 2
+            d /= d.sum(axis=0) * len(c)
+            d[c, np.arange(len(c))] -= 1 / len(c)
+            dh = d.T @ self.outer.T
+            dh *= 1 - h * h
+            # Slopes of the same word's vector are added up in its cells.
+            occurs = np.zeros(CONTEXT, bool)
+            occurs[a.ravel()] = True
+            used = np.flatnonzero(occurs)
+            cell[used] = np.arange(0, len(used) * VECTOR, VECTOR)
+            cells = cell.take(a.ravel())[:, None] + np.arange(VECTOR)
+            slope = np.bincount(cells.ravel(), (dh @ self.inner.T).ravel()).astype(np.float32).reshape(-1, VECTOR)
+            rest = np.concatenate([(x.T @ dh).ravel(), (d @ h).T.ravel(), d.sum(axis=1)])
+            seen = vector_squares.take(used, axis=0) + slope * slope
+            vector_squares[used] = seen
+            self.vectors[used] = self.vectors.take(used, axis=0) - rate * slope / np.sqrt(seen + 1e-8)
+            other_squares += rest * rest
             others -= rate * rest / np.sqrt(other_squares + 1e-8)
 
 
