@@ -6,8 +6,11 @@ import sys
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+import pyarrow as pa
+
 import brute
 from chataudit.llm import collocations
+from chataudit.session import prepare
 
 
 def check(spark, rows, least, top):
@@ -30,3 +33,9 @@ def test_odd_rows(spark):
     check(spark, rows * 2 + [("en", None), ("en", ""), ("de", "one two"), (None, " .;! "), ("en", "b é b é " * 500)], 3, 40)
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).count() == 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    sizes = prepare(spark).range(0, 40, 1, 1).selectExpr("repeat('long text ', 100000) text").mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 8_000_000
