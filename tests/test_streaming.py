@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from chataudit.plans.tables import Tables
 from chataudit.streaming import detect as sd
 from chataudit.streaming import event_table as se
 from chataudit.streaming import rollups as sr
+from chataudit.streaming.sources import await_all, log_stream, start_draining
 
 TABLES = ("client_req_log", "message_log", "subscription_log", "account_log")
 
@@ -133,3 +135,26 @@ def test_tables_of_part_files_are_streamed_whole(spark, data_root, scratch):
     for name in ("client_req_log", "message_log", "subscription_log", "account_log"):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     assert streams.stream_event_table(spark, scratch).count() == streams.stream_event_table(spark, source).count() > 0
+
+
+def test_each_request_enters_the_state_once_however_many_windows_it_lies_in(spark, scratch):
+    """Sliding windows over several days, midnights included, still count exactly."""
+    requests = [request(240 * i, "GET", f"user{i % 3}", f"10.0.0.{i * i % 7}") for i in range(1200)]
+    for name in TABLES:
+        table(spark, name, requests if name == "client_req_log" else []).coalesce(1).write.parquet(f"{scratch}/logs/{name}.parquet")
+    stream = sd.rule_stream("concurrent_sessions", *[log_stream(spark, f"{scratch}/logs", name) for name in TABLES])
+    query = start_draining(stream.writeStream.format("noop"), f"{scratch}/noop")
+    await_all([query])
+    assert 0 < max(sum(o.numRowsTotal for o in p.stateOperators) for p in query.recentProgress) <= len(requests)
+
+    rules = replace(DEFAULT_RULES, concurrent_min_ips=2)
+    sd.stream_detect(spark, f"{scratch}/logs", f"{scratch}/store", f"{scratch}/checkpoints", rules, only=("concurrent_sessions",))
+    found = defaultdict(set)
+    for row in requests:
+        t, slide = round(row["log_timestamp"].timestamp() * 1000), 5 * 60_000
+        end = t - (t - sd.GRID_ORIGIN_MS) % slide + slide
+        for k in range(3):
+            found[end + k * slide, row["sess_user_id"]].add(row["sess_remote_addr"])
+    expected = {(end, who, len(values)) for (end, who), values in found.items() if len(values) >= 2}
+    got = {(r.as_of, r.user_id, r["count"]) for r in sd.detected(spark, f"{scratch}/store", rules).collect()}
+    assert got == expected and len({end // 86_400_000 for end, *_ in got}) > 2
