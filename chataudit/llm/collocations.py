@@ -1,15 +1,13 @@
 """Phrases whose words occur together far more often than chance has it.
 
-Each shard of texts is indexed in both reading directions: the words before the
-sorted suffixes, and those behind the sorted prefixes, lie in wavelet trees. A
-phrase is an interval in both. It grows by one word to the right and to the left
-in turn, and each step finds all words that extend it, with their counts. Spark
-adds up the counts of all shards.
-
-A phrase can't be frequent unless all its word pairs are. So a first pass counts
-hashed words and pairs, and marks the frequent ones in a bitmap of fixed size.
-Shards index only the words in marked pairs. Marks of different pairs may fall
-together, which costs time but changes no count.
+A phrase can't be frequent unless all its words are. So a first pass counts words,
+and each task gets a list of the frequent ones. A second pass goes through the
+texts and writes, for each frequent word, the numbers of that word and of the
+frequent ones right behind it. Sorted by these numbers, all occurrences of a phrase
+stand together, and those of its longer forms within them. So every word makes at
+most one row, whatever its phrases have in common.
+
+Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,18 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chataudit.llm.text import LOWER, join_words, materialize, mixed, ranges, run_hashes, slices, span_hashes, utf8, words
-from chataudit.llm.word_windows import FmIndex
+from chataudit.llm.text import LOWER, join_words, materialize, mixed, slices, span_hashes, utf8, words
 
 #: Words of the longest phrases.
 LONGEST = 5
 
-#: Bytes of text that are indexed together.
+#: Bytes of text in which equal word sequences are counted before they leave a task.
 SHARD_BYTES = 8_000_000
 
-#: Bits of the bitmap of frequent words and pairs, as a power of two.
-MARK_BITS = 27
-
 #: Parts of a language whose best phrases are found on their own first.
 PARTS = 64
 
@@ -54,10 +48,6 @@ class Shard:
     joined: np.ndarray
     langs: pa.Array
 
-    def pairs(self) -> np.ndarray:
-        """A key for each word and the next one."""
-        return run_hashes(np.append(self.keys, np.uint64(0)), 2)
-
 
 def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     """Batches of the columns ``lang`` and ``text``, a few megabytes at a time."""
@@ -89,96 +79,50 @@ def split(batch: pa.RecordBatch) -> Shard:
     text = np.repeat(np.arange(batch.num_rows), np.diff(before))
     joined = np.append((text[1:] == text[:-1]) & (breaks[starts[1:]] == breaks[ends[:-1]]), False)[:len(starts)]
     langs = batch.column(0)
-    names, at = utf8(langs)
-    # The same word is another one in another language.
-    keys = mixed(span_hashes(data, starts, ends) + mixed(span_hashes(names, at[:-1], at[1:]))[text])
-    return Shard(data, starts, ends, text, keys, joined, langs)
+    return Shard(data, starts, ends, text, word_keys(data, starts, ends, langs, text), joined, langs)
 
 
-def hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and each pair occurs in a shard, by hash."""
-    for s in shards(batches):
-        keys, counts = np.unique(np.concatenate([s.keys, s.pairs()[s.joined]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
-
-
-def frequent_marks(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap in which each word and pair with at least ``least`` occurrences has its bit set."""
-    frequent = texts.mapInArrow(hashed_counts, "key long, count long").groupBy("key").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
-    bit = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    cells = frequent.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.expr(
-        f"bit_or(shiftleft(1L, cast(shiftrightunsigned(key, {64 - MARK_BITS}) & 63 as int)))").alias("bits")).toArrow()
-    # At most 2 ** (MARK_BITS - 6) cells, however many words there are.
-    marks = np.zeros(1 << MARK_BITS - 6, np.uint64)
-    marks[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return marks
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, langs: pa.Array, row: np.ndarray) -> np.ndarray:
+    """A key for each word, whose language is in its ``row`` of ``langs``. The same word is another one in another language."""
+    names, at = utf8(langs)
+    return mixed(span_hashes(data, starts, ends) + mixed(span_hashes(names, at[:-1], at[1:]))[row])
 
 
-def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    bit = keys >> np.uint64(64 - MARK_BITS)
-    return (marks[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in a shard. The empty word counts all words of a language."""
+    names = ["lang", "phrase", "a"]
+    for s in shards(batches):
+        langs, total = np.unique(np.array(s.langs.to_pylist(), object)[s.text], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array([""] * len(langs), pa.string()), pa.array(total)], names)
+        _, first, count = np.unique(s.keys, return_index=True, return_counts=True)
+        word = join_words(s.data, s.starts[first], s.ends[first], np.arange(len(first) + 1))
+        yield pa.RecordBatch.from_arrays([s.langs.take(pa.array(s.text[first])).cast(pa.string()), word, pa.array(count)], names)
 
 
-def extensions(index: FmIndex, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All symbols that precede the suffixes of each interval.
+def sequences(s: Shard, keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of up to LONGEST words from each word on, and how often each such sequence occurs.
 
-    Returns the interval's number, the symbol, and the bounds of the suffixes that
-    start with it, ordered by number and symbol.
-    """
-    tree, number, symbol = index.tree, np.arange(len(low)), np.zeros(len(low), np.int64)
-    place = np.column_stack([low, high])
-    for level in range(tree.bits):
-        at = place >> 6
-        below = (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
-        ones = tree.before[level][at] + np.bitwise_count(tree.words[level][at] & below)
-        place = np.stack([place - ones, tree.zeros[level] + ones], axis=1).reshape(-1, 2)
-        some = place[:, 0] < place[:, 1]
-        place, number = place[some], np.repeat(number, 2)[some]
-        symbol = np.column_stack([2 * symbol, 2 * symbol + 1]).ravel()[some]
-    place = index.begin[symbol][:, None] + place - index.origin[symbol][:, None]
-    return number, symbol, place[:, 0], place[:, 1]
-
-
-def phrases(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each number of words from 2 on, a place where each phrase starts, and its count.
-
-    Symbol 0 separates stretches of words, and is first and last.
+    ``numbers`` has a number from 1 on for each of the sorted ``keys``. A sequence ends, and is filled up with 0, before a word that isn't in ``keys``
+    and at the end of a piece. Those of one word are left out.
     """
-    before, behind = FmIndex(symbols, LONGEST), FmIndex(symbols[::-1].copy(), LONGEST)
-    low, high = before.begin[1:-1], before.begin[2:]
-    other = behind.begin[1:-1]
-    for size in range(2, LONGEST + 1):
-        # ``low`` and ``high`` bound the phrase in the index that is not used now; ``other`` is where it begins in that one.
-        index = behind if size % 2 == 0 else before
-        number, symbol, start, end = extensions(index, other, other + high - low)
-        count = end - start
-        smaller = np.cumsum(count) - count
-        first = np.append(True, number[1:] != number[:-1])[:len(number)]
-        # Occurrences with a smaller word on that side come first in the order of the other side.
-        low = low[number] + smaller - np.repeat(smaller[first], np.diff(np.append(np.flatnonzero(first), len(number))))
-        word = symbol > 0
-        low, start, count = low[word], start[word], count[word]
-        yield size, before.suffixes[low if size % 2 == 0 else start], count
-        low, other, high = start, low, end[word]
-
-
-def counts_of(s: Shard, marks: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-    """The phrases of a shard that may be frequent: the number of a first word, the number of words, and the counts."""
-    known = np.flatnonzero(marked(marks, s.keys))
-    _, first, count = np.unique(s.keys[known], return_index=True, return_counts=True)
-    yield known[first], 1, count
-    linked = s.joined & marked(marks, s.pairs())
-    kept = np.flatnonzero(linked | np.append(False, linked[:-1])[:len(linked)])
-    if not len(kept):
-        return
-    # One separator behind each word that isn't linked to the next.
-    place = 1 + np.arange(len(kept)) + np.append(0, np.cumsum(~linked[kept]))[:-1]
-    symbols = np.zeros(place[-1] + 2, np.int64)
-    symbols[place] = np.unique(s.keys[kept], return_inverse=True)[1] + 1
-    word = np.zeros(len(symbols), np.int64)
-    word[place] = kept
-    for size, start, count in phrases(symbols):
-        yield word[start], size, count
+    place = np.minimum(np.searchsorted(keys, s.keys), len(keys) - 1)
+    number = np.where(keys[place] == s.keys, numbers[place], 0)
+    row = np.flatnonzero((number > 0) & s.joined & (np.append(number[1:], 0)[:len(number)] > 0))
+    found = np.zeros((LONGEST, len(row)), np.int64)
+    found[0], found[1] = number[row], number[row + 1]
+    going = np.arange(len(row))
+    for k in range(2, LONGEST):
+        going = going[s.joined[row[going] + k - 1]]
+        found[k, going] = number[row[going] + k]
+        going = going[found[k, going] > 0]
+    digest = np.zeros(len(row), np.uint64)
+    for column in found:
+        digest = mixed(digest + column.view(np.uint64))
+    # Equal sequences stand together now, next to those that begin alike, which compresses well.
+    # Should different ones share these bits, some are counted in several rows.
+    found = found[:, np.argsort((found[0] << 43).view(np.uint64) + (found[1] << 22).view(np.uint64) + (digest >> np.uint64(42)))]
+    first = np.flatnonzero(np.append(True, (found[:, 1:] != found[:, :-1]).any(axis=0))[:len(row)])
+    return found[:, first], np.diff(np.append(first, len(row)))
 
 
 def phrase_counts(df: DataFrame, least: int, lang: str = "lang", text: str = "text") -> DataFrame:
@@ -187,22 +131,46 @@ def phrase_counts(df: DataFrame, least: int, lang: str = "lang", text: str = "te
     The empty phrase, with no words, counts all words of a language.
     """
     texts = df.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text")).where("text is not null")
-    shared = df.sparkSession.sparkContext.broadcast(frequent_marks(texts, least))
-
-    def run(batches):
-        names = ["lang", "phrase", "n_words", "a"]
-        for s in shards(batches):
-            langs, total = np.unique(np.array(s.langs.to_pylist(), object)[s.text], return_counts=True)
-            n = len(langs)
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array([""] * n), pa.array([0] * n, pa.int32()), pa.array(total)], names)
-            for start, size, count in counts_of(s, shared.value):
-                at = ranges(start, np.full(len(start), size))
-                phrase = join_words(s.data, s.starts[at], s.ends[at], np.arange(0, len(at) + 1, size))
-                yield pa.RecordBatch.from_arrays([s.langs.take(pa.array(s.text[start])).cast(pa.string()), phrase,
-                                                  pa.array(np.full(len(start), size, np.int32)), pa.array(count)], names)
-
-    counts = texts.mapInArrow(run, "lang string, phrase string, n_words int, a long")
-    return counts.groupBy("lang", "phrase", "n_words").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("n_words") == 0))
+    single = materialize(texts.mapInArrow(word_counts, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+                         .where((F.col("a") >= least) | (F.col("phrase") == "")), "word-counts")
+    # The most frequent words get the smallest numbers, which take the least room.
+    frequent = single.where("phrase != ''").toArrow().sort_by([("a", "descending")])
+    data, at = utf8(frequent["phrase"])
+    keys = word_keys(data, at[:-1], at[1:], frequent["lang"], np.arange(len(frequent)))
+    order = np.argsort(keys)
+    shared = df.sparkSession.sparkContext.broadcast((keys[order], order + 1, frequent))
+
+    def emit(batches):
+        keys, numbers, _ = shared.value
+        for s in shards(batches) if len(keys) else ():
+            found, count = sequences(s, keys, numbers)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found[0] << 32 | found[1], found[2] << 32 | found[3], found[4], count)],
+                                             ["head", "middle", "last", "a"])
+
+    def add_up(batches):
+        langs, (data, at) = shared.value[2]["lang"].combine_chunks(), utf8(shared.value[2]["phrase"])
+        # ``join_words`` reads the byte behind a word, too.
+        data = np.append(data, np.uint8(32))
+        for batch in batches:
+            head, middle, last, a = (c.to_numpy() for c in batch.columns)
+            numbers = np.stack([head >> 32, head & 0xFFFFFFFF, middle >> 32, middle & 0xFFFFFFFF, last])
+            total = np.append(0, np.cumsum(a))
+            differs = numbers[:, 1:] != numbers[:, :-1]
+            for size in range(2, LONGEST + 1):
+                first = np.flatnonzero(np.append(True, differs[:size].any(axis=0))[:len(a)])
+                count = np.diff(total[np.append(first, len(a))])
+                # The first and the last phrase may go on in other batches.
+                kept = count >= least
+                kept[:1] = kept[-1:] = True
+                kept &= numbers[size - 1, first] > 0
+                word = (numbers[:size, first[kept]] - 1).T
+                phrase = join_words(data, at[word.ravel()], at[word.ravel() + 1], np.arange(0, word.size + 1, size))
+                columns = [langs.take(pa.array(word[:, 0])).cast(pa.string()), phrase, pa.array(np.full(len(word), size, np.int32)), pa.array(count[kept])]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n_words", "a"])
+
+    longer = texts.mapInArrow(emit, "head long, middle long, last long, a long").repartition("head").sortWithinPartitions("head", "middle", "last") \
+        .mapInArrow(add_up, "lang string, phrase string, n_words int, a long").groupBy("lang", "phrase", "n_words").agg(F.sum("a").alias("a"))
+    return longer.where(F.col("a") >= least).union(single.select("lang", "phrase", (F.col("phrase") != "").cast("int"), "a"))
 
 
 def collocations(df: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import sys
 
 sys.path.insert(0, os.path.dirname(__file__))
 
+import numpy as np
 import pyarrow as pa
 
 import brute
@@ -35,6 +36,16 @@ def test_odd_rows(spark):
     assert collocations.collocations(empty).count() == 0
 
 
+def test_a_word_makes_at_most_one_row():
+    """In a made-up text in which all words but one are frequent, only the longest sequence from each word on is written."""
+    shard, = collocations.shards(iter([pa.record_batch({"lang": ["en"], "text": ["a b c rare e f. a b c, g h i j k l"]})]))
+    keys, first = np.unique(np.delete(shard.keys, 3), return_index=True)
+    found, count = collocations.sequences(shard, keys, first + 1)
+    word = dict(enumerate("abcefabcghijkl", 1)) | {0: ""}
+    rows = {"".join(word[n] for n in column): c for column, c in zip(found.T.tolist(), count.tolist())}
+    assert found.shape[1] == len(rows) and rows == {"abc": 2, "bc": 2, "ef": 1, "ghijk": 1, "hijkl": 1, "ijkl": 1, "jkl": 1, "kl": 1}
+
+
 def test_workers_get_long_texts_in_small_batches(spark):
     sizes = prepare(spark).range(0, 40, 1, 1).selectExpr("repeat('long text ', 100000) text").mapInArrow(
         lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
